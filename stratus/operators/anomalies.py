@@ -94,7 +94,7 @@ def _sql_thresholds() -> str:
     return "SELECT city, " + ", ".join(parts) + " FROM weather_features GROUP BY city"
 
 
-def _sql_test(kind: str, alias: str = "") -> str:
+def sql_test(kind: str, alias: str = "") -> str:
     column, op, threshold = TESTS[kind]
     return f"coalesce({alias}{column} {op} t.{threshold}, false)"
 
@@ -105,8 +105,8 @@ CITY_THRESHOLDS_SQL = _sql_thresholds()
 # Daily flags in SQL over ``weather_features``.
 DAILY_ANOMALY_FLAGS_SQL = (
     f"WITH t AS ({CITY_THRESHOLDS_SQL}) SELECT b.city, b.date, "
-    + ", ".join(f"{_sql_test(k, 'b.')} AS {k}" for k in KINDS)
-    + ", (" + " OR ".join(_sql_test(k, "b.") for k in KINDS) + ") AS any_anomaly"
+    + ", ".join(f"{sql_test(k, 'b.')} AS {k}" for k in KINDS)
+    + ", (" + " OR ".join(sql_test(k, "b.") for k in KINDS) + ") AS any_anomaly"
     + " FROM weather_features b LEFT JOIN t ON b.city = t.city"
 )
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.numeric import exact_sum
-from stratus.operators.anomalies import KINDS
+from stratus.operators.anomalies import CITY_THRESHOLDS_SQL as _THRESHOLDS_SQL
+from stratus.operators.anomalies import KINDS, sql_test
 
 
 def _annual_trend(trend: DataFrame) -> DataFrame:
@@ -140,6 +141,8 @@ def city_season_summary(flagged: DataFrame) -> DataFrame:
     )
 
 
+_ANY_SQL = " OR ".join(sql_test(k, "b.") for k in KINDS)
+
 # SQL forms of the reports over relations named after their input marts.
 ANNUAL_TEMPERATURE_TREND_SQL = """
 SELECT city, year, avg(ma_3m_temp) AS avg_ma_temp, avg(ma_3m_apparent_temp) AS avg_ma_apparent_temp,
@@ -205,3 +208,17 @@ FROM monthly_trend GROUP BY city
 MOST_COMFORTABLE_BAND_SQL = (
     "SELECT season, wind_strength, avg_comfort_score FROM (" + SEASONAL_COMFORT_SQL
     + ") WHERE avg_comfort_score IS NOT NULL ORDER BY avg_comfort_score DESC, season, wind_strength LIMIT 1")
+
+ANNUAL_TREND_FILTERED_SQL = ANNUAL_TEMPERATURE_TREND_SQL.replace(
+    "FROM monthly_trend", "FROM monthly_trend WHERE city IN ('Velmora Bay') AND season IN ('Winter', 'Summer')")
+
+RAINFALL_SHARE_FILTERED_SQL = RAINFALL_BY_CITY_SQL.replace(
+    "FROM rain_streaks", "FROM rain_streaks WHERE season IN ('Winter')")
+
+# Scorecard over ``weather_features`` with the daily anomaly flags inlined.
+CITY_SEASON_SUMMARY_SQL = (
+    "WITH t AS (" + _THRESHOLDS_SQL + "), f AS (SELECT b.*, (" + _ANY_SQL + ") AS any_anomaly "
+    "FROM weather_features b LEFT JOIN t ON b.city = t.city) "
+    "SELECT city, season, count(*) AS days, avg(temp_mean) AS avg_temp, "
+    "sum(is_rainy_day) / count(*) AS rainy_share, avg(comfort_score) AS avg_comfort, "
+    "count_if(any_anomaly) AS anomaly_days FROM f GROUP BY city, season")

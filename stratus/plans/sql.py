@@ -8,8 +8,8 @@ what each job returns.
 
 from __future__ import annotations
 
-from stratus.operators import (anomalies, comfort, features, monthly, quality, reports, streaks,
-                               trends)
+from stratus.operators import (anomalies, comfort, features, forecast, monthly, quality, reports,
+                               streaks, trends)
 
 # Model name -> (SQL over earlier models, models it reads).
 MODELS = {
@@ -92,4 +92,10 @@ QUERIES = {
     "raw_key_check": quality.RAW_KEY_CHECK_SQL,
     "coordinate_conflicts": quality.COORDINATE_CONFLICTS_SQL,
     "series_gaps": quality.SERIES_GAPS_SQL,
+    "temp_max_forecast": standalone(forecast.TEMP_MAX_FORECAST_SQL, ["weather_features"]),
+    "forecast_backtest": standalone(forecast.FORECAST_BACKTEST_SQL, ["weather_features"]),
+    "history_with_forecast": standalone(forecast.HISTORY_WITH_FORECAST_SQL, ["weather_features"]),
+    "city_season_summary": standalone(reports.CITY_SEASON_SUMMARY_SQL, ["weather_features"]),
+    "annual_trend_filtered": standalone(reports.ANNUAL_TREND_FILTERED_SQL, ["monthly_trend"]),
+    "rainfall_share_filtered": standalone(reports.RAINFALL_SHARE_FILTERED_SQL, ["rain_streaks"]),
 }
