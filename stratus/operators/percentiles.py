@@ -44,7 +44,8 @@ def exact_percentiles(df: DataFrame, keys: list[str],
     running = group.orderBy(F.col("value").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
 
-    fractions = {name: Fraction(str(p)) for name, (_, p) in specs.items()}
+    # p as a fraction with a small denominator, so ranks are exact integer arithmetic
+    fractions = {name: Fraction(p).limit_denominator(1_000_000) for name, (_, p) in specs.items()}
     num = F.lit(None).cast("long")
     den = F.lit(None).cast("long")
     for name, frac in fractions.items():
