@@ -6,7 +6,8 @@ between its two neighbours.  The plan never gathers a group's rows: it first
 counts each distinct value per (group, measure) with a map-side partial
 aggregate, then walks the cumulative counts of those distinct values.  State
 is bounded by the number of distinct readings, not rows, so one group holding
-a third of all rows costs no more than any other.  The rank is computed from
+a third of all rows costs no more than any other.  Readings carry one or two
+decimals, so distinct values per group stay in the thousands at any scale.  The rank is computed from
 p as an exact fraction with integer arithmetic.
 
 Approximate percentiles use Spark's ``percentile_approx`` sketch, whose rank
@@ -16,6 +17,7 @@ error is at most n / accuracy.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,12 +25,19 @@ from pyspark.sql import functions as F
 from stratus.functions.numeric import int_div
 
 
-def _stack(df: DataFrame, keys: list[str], specs: dict[str, tuple[str, float]]) -> DataFrame:
-    """Rows of (keys..., measure, value) with one row per input row and spec."""
-    entries = [F.struct(F.lit(name).alias("measure"), F.col(c).cast("double").alias("value"))
-               for name, (c, _) in specs.items()]
-    return (df.select(*keys, F.explode(F.array(*entries)).alias("_m"))
-            .select(*keys, "_m.measure", "_m.value"))
+def _value_counts(df: DataFrame, keys: list[str],
+                  specs: dict[str, tuple[str, float]]) -> DataFrame:
+    """(keys..., measure, value, cnt): rows per distinct value of each spec's column.
+
+    One aggregate per measure, unioned: each reads only its own column and
+    combines map-side, which is cheaper than exploding every row into one
+    row per measure.  NULL values are counted too, so every group appears.
+    """
+    parts = [df.groupBy(*keys, F.col(c).cast("double").alias("value"))
+             .agg(F.count(F.lit(1)).alias("cnt"))
+             .select(*keys, F.lit(name).alias("measure"), "value", "cnt")
+             for name, (c, _) in specs.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def exact_percentiles(df: DataFrame, keys: list[str],
@@ -37,8 +46,7 @@ def exact_percentiles(df: DataFrame, keys: list[str],
 
     A percentile is NULL when its column has no non-null value in the group.
     """
-    stacked = _stack(df, keys, specs)
-    counts = stacked.groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = _value_counts(df, keys, specs)
     present = F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
     group = Window.partitionBy(*keys, "measure")
     running = group.orderBy(F.col("value").asc_nulls_first()).rowsBetween(
@@ -67,16 +75,22 @@ def exact_percentiles(df: DataFrame, keys: list[str],
         return (F.col("value").isNotNull() & (F.col("_before") <= rank)
                 & (rank < F.col("_upto")))
 
-    per_measure = ranked.groupBy(*keys, "measure").agg(
-        F.max(F.when(holds(F.col("_lo")), F.col("value"))).alias("_lo_value"),
-        F.max(F.when(holds(F.col("_hi")), F.col("value"))).alias("_hi_value"),
-        F.max(F.col("_rem") / F.col("_den")).alias("_frac"),
-    )
-    interpolated = F.col("_lo_value") + (F.col("_hi_value") - F.col("_lo_value")) * F.col("_frac")
-    per_measure = per_measure.withColumn(
-        "_p", F.when(F.col("_frac") == 0, F.col("_lo_value")).otherwise(interpolated))
-    return per_measure.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("measure") == name, F.col("_p"))).alias(name) for name in specs])
+    # Only the (at most two) distinct values around each target rank are
+    # needed; keep them and pivot straight to one row per group.
+    near = ranked.where(holds(F.col("_lo")) | holds(F.col("_hi")) | (F.col("_n") == 0))
+    aggs = []
+    for name in specs:
+        mine = F.col("measure") == name
+        aggs += [F.max(F.when(mine & holds(F.col("_lo")), F.col("value"))).alias(f"_lo_{name}"),
+                 F.max(F.when(mine & holds(F.col("_hi")), F.col("value"))).alias(f"_hi_{name}"),
+                 F.max(F.when(mine, F.col("_rem") / F.col("_den"))).alias(f"_f_{name}")]
+    picked = near.groupBy(*keys).agg(*aggs)
+
+    def interpolate(name):
+        lo, hi, frac = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_f_{name}")
+        return F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(name)
+
+    return picked.select(*keys, *[interpolate(name) for name in specs])
 
 
 def approx_percentiles(df: DataFrame, keys: list[str], specs: dict[str, tuple[str, float]],
