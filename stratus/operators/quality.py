@@ -2,9 +2,8 @@
 
 A check suite is data: per model, the columns that must not be NULL, the
 columns restricted to a list of values (NULL passes), and the key that must
-be unique.  All NULL and accepted-value checks of a model run as one
-aggregate pass; uniqueness is one grouped count.  The report has one row per
-check — only that small report ever reaches the driver.
+be unique.  All checks of a model run in one grouped pass over it.  The
+report has one row per check; only that small report is ever collected.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from stratus.operators.streaks import STREAK_COLUMNS
 from stratus.operators.trends import TREND_COLUMNS
 from stratus.sources.schemas import RAW_COLUMNS, RAW_KEY
 
-REPORT_COLUMNS = ["model", "check", "columns", "failures", "passed"]
-
 # The declared checks of the five models: 47 not-null, 5 accepted-values and
 # 5 uniqueness checks.
 CHECK_SUITE = {

@@ -59,12 +59,6 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField("city", T.StringType())]
 )
 
-# Table DDL with the declared limits: weather codes of at most 3 characters and
-# city names of at most 100.
-RAW_TABLE_DDL = ", ".join(
-    f"{f.name} {'VARCHAR(3)' if f.name == 'weather_code' else 'VARCHAR(100)' if f.name == 'city' else f.dataType.simpleString().upper()}"
-    for f in RAW_SCHEMA.fields)
-
 LOCATIONS_SCHEMA = T.StructType([
     T.StructField("location_id", T.LongType()),
     T.StructField("name", T.StringType()),

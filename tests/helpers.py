@@ -2,30 +2,9 @@
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 
 
-def _cell(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return v.item()
-        except (ValueError, AttributeError):
-            return v
-    return v
-
-
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(_cell(v) if not (isinstance(v, float) and math.isnan(v)) else None
-                  for v in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
 def same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> list[str]:
     """Differences between two frames compared as multisets of rows."""
     problems = []

@@ -37,15 +37,15 @@ def number(text):
 
 
 def brute_verdict(status, body):
-    if status != 200:
-        return "http_error", None
     try:
         obj = json.loads(body) if body is not None else None
     except ValueError:
         obj = None
+    daily = obj.get("daily") if isinstance(obj, dict) else None
+    if status != 200:
+        return "http_error", None if daily is None else len(daily.get("time") or [])
     if not isinstance(obj, dict):
         return "not_json", None
-    daily = obj.get("daily")
     if daily is None:
         return "no_daily", None
     time = daily.get("time")
