@@ -138,6 +138,29 @@ def series_gaps(raw: DataFrame) -> DataFrame:
              .alias("missing_days"), "longest_gap")
 
 
+def city_name_variants(raw: DataFrame) -> DataFrame:
+    """City names that differ only in letter case or white space.
+
+    Names compare exactly everywhere else, so such variants split one place
+    into several series; this lists them with their row counts.  Work is one
+    aggregate per distinct name, then one per normalized name.
+    """
+    key = F.lower(F.trim(F.regexp_replace(F.col("city"), r"\s+", " ")))
+    per_name = raw.groupBy("city").agg(F.count(F.lit(1)).alias("_rows"))
+    return (per_name.withColumn("name_key", key).groupBy("name_key")
+            .agg(F.count(F.lit(1)).alias("variants"),
+                 F.array_join(F.sort_array(F.collect_list("city")), " | ").alias("names"),
+                 F.sum("_rows").cast("long").alias("rows"))
+            .where(F.col("variants") > 1))
+
+
+CITY_NAME_VARIANTS_SQL = r"""
+WITH n AS (SELECT city, count(*) AS r FROM observations GROUP BY city)
+SELECT lower(trim(regexp_replace(city, '\s+', ' ', 'g'))) AS name_key, count(*) AS variants,
+       array_to_string(list_sort(list(city)), ' | ') AS names, CAST(sum(r) AS BIGINT) AS rows
+FROM n GROUP BY 1 HAVING count(*) > 1
+"""
+
 RAW_KEY_CHECK_SQL = """
 WITH t AS (SELECT count(*) AS total_rows,
                   count_if(latitude IS NULL OR longitude IS NULL OR date IS NULL OR city IS NULL) AS null_key_rows

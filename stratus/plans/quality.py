@@ -35,3 +35,8 @@ def coordinate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_gaps(read_table(spark, data_dir, "observations"))
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City names in the raw table that differ only in case or white space."""
+    return quality.city_name_variants(read_table(spark, data_dir, "observations"))

@@ -92,6 +92,7 @@ QUERIES = {
     "raw_key_check": quality.RAW_KEY_CHECK_SQL,
     "coordinate_conflicts": quality.COORDINATE_CONFLICTS_SQL,
     "series_gaps": quality.SERIES_GAPS_SQL,
+    "city_name_variants": quality.CITY_NAME_VARIANTS_SQL,
     "temp_max_forecast": standalone(forecast.TEMP_MAX_FORECAST_SQL, ["weather_features"]),
     "forecast_backtest": standalone(forecast.FORECAST_BACKTEST_SQL, ["weather_features"]),
     "history_with_forecast": standalone(forecast.HISTORY_WITH_FORECAST_SQL, ["weather_features"]),
