@@ -9,6 +9,7 @@ previous version current.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +23,7 @@ from stratus.sources.schemas import RAW_SCHEMA
 from stratus.sources.tables import VersionedTable, read_table
 
 DEFAULT_RUN_DATE = dt.date(2026, 3, 7)
+log = logging.getLogger("stratus.ingest")
 
 
 @dataclass
@@ -50,11 +52,13 @@ def full_refresh(rows: DataFrame, quarantine: DataFrame, table: VersionedTable,
     rows loaded is observed during the write itself (no second pass).
     """
     table.create_if_absent()
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
     observation = Observation("load")
     counted = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     version = table.write(counted)
     loaded = int(observation.get.get("rows", 0))
+    quarantine_path = f"{quarantine_path}/v={version}"
+    quarantine.write.mode("ignore").parquet(quarantine_path)
+    log.info("loaded %d rows into %s (version %d)", loaded, table.root, version)
     return LoadReport(table=table, version=version, rows_loaded=loaded,
                       quarantine_path=quarantine_path)
 

@@ -8,6 +8,8 @@ version folder, and readers only ever see the newest version whose write
 committed (Spark writes ``_SUCCESS`` at job commit).  A failed or interrupted
 write therefore leaves the previous table in place, and a replayed write of
 the same version id is skipped, which makes streaming batches idempotent.
+A retried write goes to a fresh folder; nothing is ever overwritten or
+deleted.
 """
 
 from __future__ import annotations
@@ -49,16 +51,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file through the cluster file system."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 class VersionedTable:
     """A Parquet table kept as committed versions under one root folder."""
 
@@ -67,20 +59,41 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _committed(self) -> list[int]:
-        versions = []
+    def _folders(self) -> dict[int, list[str]]:
+        """Version number -> its folder names (a retried write gets a new folder)."""
+        found: dict[int, list[str]] = {}
         for name in list_dirs(self.spark, self.root):
-            if name.startswith("v=") and name[2:].isdigit():
+            number = name[2:].split(".")[0]
+            if name.startswith("v=") and number.isdigit():
+                found.setdefault(int(number), []).append(name)
+        return found
+
+    def _committed(self) -> dict[int, str]:
+        """Version number -> the folder whose write committed."""
+        committed = {}
+        for version, names in self._folders().items():
+            for name in sorted(names):
                 if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    versions.append(int(name[2:]))
-        return sorted(versions)
+                    committed[version] = name
+                    break
+        return committed
 
     def latest_version(self) -> int | None:
-        versions = self._committed()
-        return versions[-1] if versions else None
+        committed = self._committed()
+        return max(committed) if committed else None
 
     def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+        """Folder of a committed version."""
+        name = self._committed().get(version)
+        if name is None:
+            raise FileNotFoundError(f"version {version} of {self.root} is not committed")
+        return f"{self.root}/{name}"
+
+    def _new_folder(self, version: int) -> str:
+        """A folder no earlier attempt used, so nothing is ever overwritten."""
+        attempts = len(self._folders().get(version, []))
+        suffix = f".{attempts}" if attempts else ""
+        return f"{self.root}/v={version:012d}{suffix}"
 
     def exists(self) -> bool:
         return self.latest_version() is not None
@@ -88,8 +101,8 @@ class VersionedTable:
     def create_if_absent(self) -> None:
         """Create an empty version 0 with the declared schema if no version exists."""
         if self.schema is not None and not self.exists():
-            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
-                self.version_path(0))
+            self.spark.createDataFrame([], self.schema).write.mode("errorifexists").parquet(
+                self._new_folder(0))
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest_version() if version is None else version
@@ -102,6 +115,26 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.version_path(version))
 
+    def publish(self, table_name: str, version: int | None = None) -> str:
+        """Point catalog table ``table_name`` (``namespace.name``) at a committed version.
+
+        Creates the namespace and an external Parquet table on first use and
+        repoints its location afterwards, so SQL users always read the
+        newest complete version.
+        """
+        version = self.latest_version() if version is None else version
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        location = self.version_path(version)
+        if "." in table_name:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table_name.split('.')[0]}")
+        if self.spark.catalog.tableExists(table_name):
+            self.spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(table_name)
+        else:
+            self.spark.sql(f"CREATE TABLE {table_name} USING parquet LOCATION '{location}'")
+        return location
+
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a new version and return its number.
 
@@ -115,14 +148,5 @@ class VersionedTable:
             return version
         if self.schema is not None:
             df = df.select(*[f.name for f in self.schema.fields])
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        df.write.mode("errorifexists").parquet(self._new_folder(version))
         return version
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a result table to ``path`` and return a DataFrame reading it back.
-
-    Reading back cuts lineage: later stages start from the written files.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -202,3 +202,27 @@ def test_choose_winners_ignores_landing_order(spark):
     winners, _ = refresh.choose_winners(fetches)
     shuffled, _ = refresh.choose_winners(fetches.orderBy(F.rand(7)).repartition(5))
     assert sorted(winners.collect()) == sorted(shuffled.collect())
+
+
+def test_published_table_follows_the_newest_version(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "pub"), RAW_SCHEMA)
+    row = tuple([1.0, 2.0, dt.date(2024, 1, 1)] + [1.0] * 12 + ["3"] + [1.0] * 3 + ["A"])
+    table.write(spark.createDataFrame([row], RAW_SCHEMA))
+    table.publish("raw_test.weather")
+    assert spark.table("raw_test.weather").count() == 1
+    table.write(spark.createDataFrame([row, row], RAW_SCHEMA))
+    table.publish("raw_test.weather")
+    assert spark.table("raw_test.weather").count() == 2
+
+
+def test_a_retried_version_gets_a_fresh_folder(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "retry"), RAW_SCHEMA)
+    row = tuple([1.0, 2.0, dt.date(2024, 1, 1)] + [1.0] * 12 + ["3"] + [1.0] * 3 + ["A"])
+    good = spark.createDataFrame([row], RAW_SCHEMA)
+    with pytest.raises(Exception):
+        table.write(good.withColumn("city", F.raise_error(F.lit("boom")).cast("string")), version=1)
+    assert table.latest_version() is None
+    assert table.write(good, version=1) == 1
+    assert table.read().count() == 1
+    assert table.write(good.union(good), version=1) == 1  # committed: the replay is skipped
+    assert table.read().count() == 1
