@@ -17,9 +17,25 @@ from stratus.functions.columns import col
 MICRO = 1_000_000  # readings carry at most six decimals
 
 
+def is_special(x) -> Column:
+    """True for NaN and infinite readings, which have no decimal value."""
+    v = col(x)
+    return F.isnan(v) | (F.abs(v) == float("inf"))
+
+
 def micro_units(x) -> Column:
-    """A reading as a whole number of millionths (NULL stays NULL)."""
-    return F.round(col(x) * MICRO).cast("long")
+    """A reading as a whole number of millionths (NULL, NaN and infinity give NULL)."""
+    v = col(x)
+    return F.when(~is_special(v), F.round(v * MICRO).cast("long"))
+
+
+def special_or(x, exact: Column) -> Column:
+    """NaN if any reading of ``x`` in the group is NaN or infinite, else ``exact``.
+
+    For aggregates: keeps the IEEE result of a plain mean or sum when a
+    reading has no decimal value.
+    """
+    return F.when(F.count_if(is_special(x)) > 0, F.lit(float("nan"))).otherwise(exact)
 
 
 def int_div(a: Column, b: Column) -> Column:
@@ -57,6 +73,9 @@ def exact_sum(x) -> Column:
     """Sum of decimal readings independent of row order, as a double.
 
     Adds the values as decimals with nine fractional digits, so every
-    partitioning of the rows gives the same result.
+    partitioning of the rows gives the same result.  NaN or infinite readings
+    make the sum NaN.
     """
-    return F.sum(col(x).cast("decimal(38,9)")).cast("double")
+    v = col(x)
+    total = F.sum(F.when(~is_special(v), v.cast("decimal(38,9)"))).cast("double")
+    return special_or(v, total)

@@ -12,20 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.numeric import micro_units, rounded_mean, rounded_quotient
+from stratus.functions.numeric import is_special, micro_units, rounded_mean, rounded_quotient
 
 TREND_COLUMNS = ["city", "year", "month", "season", "avg_temp", "avg_apparent_temp",
                  "ma_3m_temp", "ma_3m_apparent_temp"]
 
 
+def _mean_or_nan(total: str, n: str, special: str) -> F.Column:
+    return F.when(F.col(special) > 0, F.lit(float("nan"))).otherwise(
+        rounded_mean(F.col(total), F.col(n) - F.col(special), 2))
+
+
 def _hundredths(c: str) -> F.Column:
-    return F.round(F.col(c) * 100).cast("long")
+    return F.when(~is_special(c), F.round(F.col(c) * 100).cast("long"))
 
 
 def _trailing_mean(c: str, frame) -> F.Column:
     total = F.sum(_hundredths(c)).over(frame)
     n = F.count(F.col(c)).over(frame)
-    return F.when(n > 0, rounded_quotient(total, n).cast("double") / 100)
+    special = F.count_if(is_special(c)).over(frame)
+    mean = F.when(n > 0, rounded_quotient(total, n).cast("double") / 100)
+    return F.when(special > 0, F.lit(float("nan"))).otherwise(mean)
 
 
 def monthly_trend(features: DataFrame, window_rows: int = 3) -> DataFrame:
@@ -33,12 +40,14 @@ def monthly_trend(features: DataFrame, window_rows: int = 3) -> DataFrame:
     monthly = features.groupBy("city", "year", "month", "season").agg(
         F.sum(micro_units("temp_mean")).alias("_t_sum"),
         F.count("temp_mean").alias("_t_n"),
+        F.count_if(is_special("temp_mean")).alias("_t_nan"),
         F.sum(micro_units("apparent_temp_mean")).alias("_a_sum"),
         F.count("apparent_temp_mean").alias("_a_n"),
+        F.count_if(is_special("apparent_temp_mean")).alias("_a_nan"),
     ).select(
         "city", "year", "month", "season",
-        rounded_mean(F.col("_t_sum"), F.col("_t_n"), 2).alias("avg_temp"),
-        rounded_mean(F.col("_a_sum"), F.col("_a_n"), 2).alias("avg_apparent_temp"),
+        _mean_or_nan("_t_sum", "_t_n", "_t_nan").alias("avg_temp"),
+        _mean_or_nan("_a_sum", "_a_n", "_a_nan").alias("avg_apparent_temp"),
     )
     frame = Window.partitionBy("city").orderBy("year", "month").rowsBetween(
         -(window_rows - 1), Window.currentRow)

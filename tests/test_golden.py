@@ -192,3 +192,15 @@ def test_repeated_snapshot_keys_are_quarantined(spark):
     once, repeated = snapshots.split_repeated_keys(inc)
     assert [r["snapshot_key"] for r in once.collect()] == ["A-2024-02"]
     assert repeated.count() == 2
+
+
+def test_nan_readings_do_not_break_exact_means(spark):
+    # A made-up NaN reading: kept by the feature filter, and the month's means become NaN.
+    rows = [{"date": D(2024, 7, 1), "temp_mean": float("nan"), "precipitation_sum": 0.0},
+            {"date": D(2024, 7, 2), "temp_mean": 10.0, "precipitation_sum": 0.0},
+            {"date": D(2024, 8, 1), "temp_mean": 12.0, "precipitation_sum": 0.0}]
+    out = {r["month"]: r for r in trends.monthly_trend(
+        features.weather_features(raw_rows(spark, rows))).collect()}
+    assert out[7]["avg_temp"] != out[7]["avg_temp"]
+    assert out[8]["avg_temp"] == 12.0
+    assert out[8]["ma_3m_temp"] != out[8]["ma_3m_temp"]
