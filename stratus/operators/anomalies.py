@@ -3,9 +3,9 @@
 Thresholds span each city's whole history (one new day can move all of
 them).  Daily rows are tested against their city's thresholds with inclusive
 comparisons; a NULL reading or threshold fails its test.  The join of days to
-thresholds is an equi-join on city whose small side has one row per city;
-adaptive execution broadcasts it when its measured size is small and keeps a
-skew-split sort-merge join otherwise.
+thresholds is salted (see ``joins``): a city holding a third of all rows is
+spread over many tasks, and adaptive execution still broadcasts the small
+side when its measured size allows.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.numeric import rounded_share_pct
+from stratus.operators.joins import join_to_groups
 from stratus.operators.percentiles import approx_percentiles, exact_percentiles
 
 # Threshold name -> (feature column, percentile).
@@ -61,7 +62,8 @@ def _test(kind: str) -> F.Column:
 
 def flag_days(features: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Feature rows with the five test columns and ``any_anomaly`` appended."""
-    joined = features.join(thresholds, "city", "left")
+    joined = join_to_groups(features, thresholds, ["city"], "left",
+                            spread=[c for c in ["date", *TEST_COLUMNS] if c in features.columns])
     flags = {kind: _test(kind) for kind in KINDS}
     return joined.withColumns(flags).withColumn(
         "any_anomaly", reduce(or_, [F.col(k) for k in KINDS])).drop(*THRESHOLDS)

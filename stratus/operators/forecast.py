@@ -7,7 +7,8 @@ with fewer than two distinct dates in the window have no line.
 
 The fit is three aggregates per city (``regr_slope``, ``regr_intercept`` and
 the date span), with partial aggregation before the shuffle; the per-city
-latest date joins back to the rows as a one-row-per-city table.
+latest date joins back to the rows with a salted join, so a huge city is
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.operators.joins import join_to_groups
+
 HISTORY_DAYS = 60
 HORIZON_DAYS = 7
 
@@ -24,8 +27,8 @@ def fit_lines(features: DataFrame, history_days: int = HISTORY_DAYS,
     """(city, origin, a, b) per city; origin = latest date minus ``holdout_days``."""
     latest = features.groupBy("city").agg(
         F.date_sub(F.max("date"), holdout_days).alias("origin"))
-    points = (features.where(F.col("temp_max").isNotNull())
-              .join(latest, "city")
+    readings = features.where(F.col("temp_max").isNotNull()).select("city", "date", "temp_max")
+    points = (join_to_groups(readings, latest, ["city"], "inner")
               .where(F.col("date").between(F.date_sub("origin", history_days - 1), F.col("origin")))
               .select("city", "origin", F.datediff("date", "origin").cast("double").alias("x"),
                       F.col("temp_max").alias("y")))

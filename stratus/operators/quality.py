@@ -104,7 +104,9 @@ def raw_key_check(raw: DataFrame, key: list[str] = RAW_KEY) -> DataFrame:
     repeats = (raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long")
                     .alias("exact_repeat_rows")))
-    return (totals.crossJoin(by_key).crossJoin(repeats)
+    one = [F.lit(1).alias("_one")]
+    totals, by_key, repeats = (d.select("*", *one) for d in (totals, by_key, repeats))
+    return (totals.join(F.broadcast(by_key), "_one").join(F.broadcast(repeats), "_one")
             .select("total_rows", "null_key_rows", "duplicate_key_groups", "extra_rows",
                     "exact_repeat_rows",
                     ((F.col("null_key_rows") == 0) & (F.col("duplicate_key_groups") == 0))

@@ -3,8 +3,8 @@
 Each report is a small aggregate over a mart.  Filters apply to mart rows,
 never to the input days, so thresholds, streaks and moving averages are
 those of the full history.  Grand totals come from a one-row aggregate
-joined back (a broadcast of exactly one row), never from a window over the
-whole table, which would pull every row into one task.  Findings keep the
+broadcast back (exactly one row), never from a window over the whole table,
+which would pull every row into one task.  Findings keep the
 top row with ``orderBy(...).limit(1)``, which Spark runs as a per-partition
 top-k and a merge, not a full sort.
 """
@@ -110,8 +110,8 @@ def rainfall_by_city(streaks: DataFrame, seasons: list[str] | None = None) -> Da
     """Total rainfall per city and its share of the total over all cities."""
     rows = filter_mart(streaks, seasons=seasons)
     per_city = rows.groupBy("city").agg(exact_sum("precipitation_sum").alias("total_precipitation"))
-    grand = per_city.agg(exact_sum("total_precipitation").alias("_grand"))
-    return per_city.crossJoin(F.broadcast(grand)).select(
+    grand = per_city.agg(exact_sum("total_precipitation").alias("_grand"), F.lit(1).alias("_one"))
+    return per_city.withColumn("_one", F.lit(1)).join(F.broadcast(grand), "_one").select(
         "city", "total_precipitation",
         F.when(F.col("_grand") != 0, F.col("total_precipitation") / F.col("_grand")).alias("share"))
 
