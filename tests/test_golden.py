@@ -53,7 +53,7 @@ def test_comfort_score_and_bands(spark):
     assert feats[0]["showers_sum"] is None and feats[0]["season"] == "Winter"
 
 
-def test_streaks_reference_and_exact(spark):
+def test_streaks_original_and_exact(spark):
     rainy = [1, 1, 0, 0, 1, 1, 1, 0]
     rows = [{"date": D(2024, 3, i + 1), "temp_mean": 10.0, "precipitation_sum": 2.0 * r}
             for i, r in enumerate(rainy)]
