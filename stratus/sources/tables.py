@@ -115,6 +115,24 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.version_path(version))
 
+    def read_versions(self, after: int = -1, upto: int | None = None) -> DataFrame:
+        """All committed versions in (``after``, ``upto``] read as one table.
+
+        For tables whose versions are increments (each version holds only
+        what one step added) rather than full copies.
+        """
+        committed = self._committed()
+        chosen = [f"{self.root}/{name}" for v, name in sorted(committed.items())
+                  if v > after and (upto is None or v <= upto)]
+        if not chosen:
+            if self.schema is None:
+                raise FileNotFoundError(f"no committed version under {self.root}")
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*chosen)
+
     def publish(self, table_name: str, version: int | None = None) -> str:
         """Point catalog table ``table_name`` (``namespace.name``) at a committed version.
 
