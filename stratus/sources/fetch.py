@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.sources.locations import split_locations
 from stratus.sources.schemas import DAILY_VARIABLES, FETCHES_SCHEMA
 
 PAST_DAYS = 1095
@@ -88,13 +89,23 @@ def _fetch_partition(transport: Callable, run_date: dt.date, past_days: int,
 
 def fetch_weather(locations: DataFrame, transport: Callable, run_date: dt.date,
                   partitions: int | None = None, past_days: int = PAST_DAYS,
-                  max_attempts: int = 3, backoff_seconds: float = 60.0) -> DataFrame:
+                  max_attempts: int = 3, backoff_seconds: float = 60.0,
+                  skip_invalid: bool = False) -> DataFrame:
     """Landed responses (``fetches`` schema) for every listing of ``locations``.
 
     ``locations`` has ``location_id``, ``name``, ``lat`` and ``lon`` (text).
-    ``fetch_id`` hashes the listing, run date and attempt number.
+    ``fetch_id`` hashes the listing, run date and attempt number.  With
+    ``skip_invalid`` listings whose coordinates cannot be used are left out
+    (see ``locations.split_locations`` for the quarantined ones) instead of
+    being sent to the service, which would answer 400.
+
+    The result is lazy and every action would call the service again, so
+    land it once with ``land_responses``.
     """
     listings = locations.select("location_id", "name", "lat", "lon")
+    if skip_invalid:
+        valid, _ = split_locations(listings)
+        listings = listings.join(valid.select("location_id"), "location_id", "left_semi")
     if partitions:
         listings = listings.repartition(partitions)
     schema = ("location_id bigint, city string, latitude string, longitude string, "
@@ -105,3 +116,13 @@ def fetch_weather(locations: DataFrame, transport: Callable, run_date: dt.date,
     return landed.withColumn(
         "fetch_id", F.abs(F.xxhash64("location_id", "run_date", "attempt"))
     ).select(*FETCHES_SCHEMA.names)
+
+
+def land_responses(landed: DataFrame, landing_dir: str) -> DataFrame:
+    """Write fetched responses once to a new folder and return them read back.
+
+    The streaming upsert reads such folders; downstream steps never call the
+    service again.
+    """
+    landed.write.mode("errorifexists").parquet(landing_dir)
+    return landed.sparkSession.read.schema(FETCHES_SCHEMA).parquet(landing_dir)
