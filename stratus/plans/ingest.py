@@ -63,10 +63,24 @@ def full_refresh(rows: DataFrame, quarantine: DataFrame, table: VersionedTable,
                       quarantine_path=quarantine_path)
 
 
+class UnusableResponses(RuntimeError):
+    """Raised by a strict ingest when a chosen response cannot be loaded."""
+
+
 def ingest(spark: SparkSession, data_dir: str, table_root: str,
-           run_date: dt.date = DEFAULT_RUN_DATE) -> LoadReport:
-    """Full refresh of the raw table at ``table_root`` from one run's responses."""
+           run_date: dt.date = DEFAULT_RUN_DATE, strict: bool = False) -> LoadReport:
+    """Full refresh of the raw table at ``table_root`` from one run's responses.
+
+    By default unusable responses are quarantined and the rest load.  With
+    ``strict`` the run fails before touching the table, naming the first
+    unusable locations and their status, as an all-or-nothing load would.
+    """
     result = payloads.ingest_run(read_table(spark, data_dir, "fetches"), run_date)
+    if strict:
+        bad = result.quarantine.select("city", "status", "verdict").limit(5).collect()
+        if bad:
+            listed = ", ".join(f"{r['city']} ({r['status']}, {r['verdict']})" for r in bad)
+            raise UnusableResponses(f"unusable responses for {listed}")
     table = VersionedTable(spark, table_root, RAW_SCHEMA)
     return full_refresh(result.rows, result.quarantine, table, f"{table_root}_quarantine")
 

@@ -226,3 +226,18 @@ def test_a_retried_version_gets_a_fresh_folder(spark, tmp_path):
     assert table.read().count() == 1
     assert table.write(good.union(good), version=1) == 1  # committed: the replay is skipped
     assert table.read().count() == 1
+
+
+def test_strict_ingest_fails_naming_the_location(spark, tmp_path):
+    path = folder_or_skip("sf0.01")
+    fetches = spark.read.parquet(f"{path}/fetches.parquet")
+    bad_runs = [r["run_date"] for r in fetches.where("status <> 200").select("run_date").distinct().collect()]
+    table_root = str(tmp_path / "strict")
+    for run_date in bad_runs:
+        try:
+            ingest.ingest(spark, path, table_root, run_date, strict=True)
+        except ingest.UnusableResponses as err:
+            assert "(" in str(err)
+            assert VersionedTable(spark, table_root, RAW_SCHEMA).latest_version() is None
+            return
+    pytest.skip("every failed attempt was followed by a usable retry")
