@@ -17,6 +17,7 @@ from stratus.sources.tables import read_table
 
 
 def features_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature model over the raw table in ``data_dir``."""
     return _features(read_table(spark, data_dir, "observations"))
 
 
@@ -36,34 +37,42 @@ def city_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five extreme-weather tests per feature row against its city's thresholds."""
     return anomalies.daily_anomaly_flags(features_from(spark, data_dir))
 
 
 def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly anomaly mart: days per test, days with any anomaly, exact share."""
     return anomalies.monthly_anomalies(features_from(spark, data_dir))
 
 
 def monthly_anomalies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly anomaly mart against sketch-based thresholds."""
     features = features_from(spark, data_dir)
     return anomalies.monthly_anomalies(
         features, anomalies.city_thresholds(features, approximate=True))
 
 
 def rain_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily precipitation mart with the original (off-by-one) streak counters."""
     return streaks.rain_streaks(features_from(spark, data_dir))
 
 
 def rain_streaks_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run length of consecutive wet or dry calendar days per city and date."""
     return streaks.rain_streaks_exact(features_from(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means and trailing three-row moving averages, exactly rounded."""
     return trends.monthly_trend(features_from(spark, data_dir))
 
 
 def wind_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wind strength band and comfort category per feature row."""
     return comfort.wind_comfort(features_from(spark, data_dir))
 
 
 def heavy_rain_days_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and month: days, rainy days, heavy-rain days, total rain."""
     return monthly.heavy_rain_days_monthly(features_from(spark, data_dir))
