@@ -131,6 +131,6 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def decimal_text_to_double(text) -> Column:
-    """Read trimmed decimal text as a double; anything else gives NULL."""
-    t = F.trim(col(text))
+    """Read decimal text, trimmed of white space, as a double; anything else gives NULL."""
+    t = F.regexp_replace(col(text), r"^\s+|\s+$", "")
     return F.when(t.rlike(DECIMAL_TEXT), t.cast("double"))

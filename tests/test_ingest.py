@@ -32,7 +32,7 @@ def folder_or_skip(name):
 
 
 def number(text):
-    t = (text or "").strip(" ")
+    t = (text or "").strip()
     return float(t) if DECIMAL.match(t) else None
 
 
