@@ -163,6 +163,28 @@ SELECT lower(trim(regexp_replace(city, '\s+', ' ', 'g'))) AS name_key, count(*)
 FROM n GROUP BY 1 HAVING count(*) > 1
 """
 
+
+def _check_suite_sql() -> str:
+    """The declared checks as one SQL statement over relations named after the models."""
+    parts = []
+    for model, spec in CHECK_SUITE.items():
+        for c in spec.get("not_null", []):
+            parts.append(f"SELECT '{model}' AS model, 'not_null' AS \"check\", '{c}' AS columns, "
+                         f"count_if({c} IS NULL) AS failures FROM {model}")
+        for c, values in spec.get("accepted_values", {}).items():
+            listed = ", ".join(repr(v) for v in values)
+            parts.append(f"SELECT '{model}', 'accepted_values', '{c}', "
+                         f"count_if({c} IS NOT NULL AND {c} NOT IN ({listed})) FROM {model}")
+        keys = ", ".join(spec["unique"])
+        parts.append(f"SELECT '{model}', 'unique', '{','.join(spec['unique'])}', count(*) FROM "
+                     f"(SELECT {keys} FROM {model} GROUP BY {keys} HAVING count(*) > 1)")
+    return ("SELECT model, \"check\", columns, CAST(failures AS BIGINT) AS failures, "
+            "failures = 0 AS passed FROM (" + " UNION ALL ".join(parts) + ")")
+
+
+# Every declared check in SQL; one row per check, as ``check_suite`` returns.
+CHECK_SUITE_SQL = _check_suite_sql()
+
 RAW_KEY_CHECK_SQL = """
 WITH t AS (SELECT count(*) AS total_rows,
                   count_if(latitude IS NULL OR longitude IS NULL OR date IS NULL OR city IS NULL) AS null_key_rows

@@ -48,23 +48,6 @@ def _model(name: str) -> str:
     return standalone(sql, deps)
 
 
-def _check_suite_sql() -> str:
-    parts = []
-    for model, spec in quality.CHECK_SUITE.items():
-        for c in spec.get("not_null", []):
-            parts.append(f"SELECT '{model}' AS model, 'not_null' AS \"check\", '{c}' AS columns, "
-                         f"count_if({c} IS NULL) AS failures FROM {model}")
-        for c, values in spec.get("accepted_values", {}).items():
-            listed = ", ".join(repr(v) for v in values)
-            parts.append(f"SELECT '{model}', 'accepted_values', '{c}', "
-                         f"count_if({c} IS NOT NULL AND {c} NOT IN ({listed})) FROM {model}")
-        keys = ", ".join(spec["unique"])
-        parts.append(f"SELECT '{model}', 'unique', '{','.join(spec['unique'])}', count(*) FROM "
-                     f"(SELECT {keys} FROM {model} GROUP BY {keys} HAVING count(*) > 1)")
-    return ("SELECT model, \"check\", columns, CAST(failures AS BIGINT) AS failures, "
-            "failures = 0 AS passed FROM (" + " UNION ALL ".join(parts) + ")")
-
-
 # Job name -> standalone SQL.
 QUERIES = {
     "weather_features": _model("weather_features"),
@@ -88,7 +71,7 @@ QUERIES = {
     "rainfall_by_city": standalone(reports.RAINFALL_BY_CITY_SQL, ["rain_streaks"]),
     "wettest_city": standalone(reports.WETTEST_CITY_SQL, ["rain_streaks"]),
     "apparent_gap_by_city": standalone(reports.APPARENT_GAP_BY_CITY_SQL, ["monthly_trend"]),
-    "check_suite": standalone(_check_suite_sql(), list(quality.CHECK_SUITE)),
+    "check_suite": standalone(quality.CHECK_SUITE_SQL, list(quality.CHECK_SUITE)),
     "raw_key_check": quality.RAW_KEY_CHECK_SQL,
     "coordinate_conflicts": quality.COORDINATE_CONFLICTS_SQL,
     "series_gaps": quality.SERIES_GAPS_SQL,
