@@ -35,8 +35,15 @@ class LoadReport:
 
 
 def location_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed location list with a validity flag per listing."""
-    return loc.location_list(read_table(spark, data_dir, "locations"))
+    """Typed location list with a validity flag per listing.
+
+    Listings with unusable coordinates are also written to a quarantine
+    folder under the shared folder, so they can be fixed at the source.
+    """
+    typed = loc.location_list(read_table(spark, data_dir, "locations"))
+    typed.where(~F.col("valid")).write.mode("errorifexists").parquet(
+        new_work_dir(spark, "locations") + "/quarantine")
+    return typed
 
 
 def fetch_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import anomalies, comfort, monthly, streaks, trends
 from stratus.operators.features import weather_features as _features
-from stratus.sources.tables import read_table
+from stratus.session import new_work_dir
+from stratus.sources.tables import VersionedTable, read_table
+
+# Row order inside written mart files (a sort within partitions, no global sort).
+WRITE_ORDER = {
+    "monthly_anomalies": ["city", "year", "month"],
+    "rain_streaks": ["city", "date"],
+    "monthly_trend": ["city", "year", "month"],
+    "wind_comfort": ["city", "date"],
+}
 
 
 def features_from(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +85,34 @@ def wind_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_rain_days_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and month: days, rainy days, heavy-rain days, total rain."""
     return monthly.heavy_rain_days_monthly(features_from(spark, data_dir))
+
+
+def write_mart(spark: SparkSession, mart: DataFrame, name: str, root: str) -> DataFrame:
+    """Write ``mart`` as a new committed version of table ``root``; return it read back."""
+    table = VersionedTable(spark, root)
+    return table.read(table.write(mart.sortWithinPartitions(*WRITE_ORDER[name])))
+
+
+def _as_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    mart = build(features_from(spark, data_dir))
+    return write_mart(spark, mart, name, f"{new_work_dir(spark, name)}/{name}")
+
+
+def monthly_anomalies_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly anomaly mart written as a table under the shared folder."""
+    return _as_table(spark, data_dir, "monthly_anomalies", anomalies.monthly_anomalies)
+
+
+def rain_streaks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precipitation streak mart written as a table under the shared folder."""
+    return _as_table(spark, data_dir, "rain_streaks", streaks.rain_streaks)
+
+
+def monthly_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend mart written as a table under the shared folder."""
+    return _as_table(spark, data_dir, "monthly_trend", trends.monthly_trend)
+
+
+def wind_comfort_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wind comfort mart written as a table under the shared folder."""
+    return _as_table(spark, data_dir, "wind_comfort", comfort.wind_comfort)

@@ -93,3 +93,11 @@ def test_feature_filters_reach_the_scan_and_columns_are_pruned(spark):
     assert "PushedFilters: [IsNotNull(temp_mean), IsNotNull(precipitation_sum)]" in plan
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scans and all("wind_speed_10m_max" not in line for line in scans)
+
+
+def test_marts_written_as_tables_read_back_unchanged(spark):
+    path = data_dir("sf0.01")
+    for name in ("monthly_anomalies", "wind_comfort"):
+        written = getattr(marts, f"{name}_table")(spark, path)
+        lazy = getattr(marts, name)(spark, path)
+        assert written.exceptAll(lazy).count() == 0 and lazy.exceptAll(written).count() == 0
