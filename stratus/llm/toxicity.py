@@ -19,8 +19,8 @@ from stratus.llm.words import NOT_ALPHANUMERIC, Words, split
 
 BUCKET_BITS = 20
 MOST_LABELLED = 20_000  # labelled documents that the chain learns from
-TERMS = 512  # terms kept for each category
-STEPS = 80
+TERMS = 1024  # terms kept for each category
+STEPS = 300
 PREFIXES = (6, 7)  # bytes; inflected forms share them
 FOLDS = 4
 # Categories in the order of the chain, each from a labels column.
@@ -73,12 +73,14 @@ def fit(rows: np.ndarray, columns: np.ndarray, earlier: np.ndarray, truth: np.nd
     return weights
 
 
-def train(rows: np.ndarray, columns: np.ndarray, truths: np.ndarray, size: int) -> list[np.ndarray]:
-    """Weights for each category in turn; ``truths`` has a column for each."""
-    n = len(truths)
+def train(rows: np.ndarray, columns: np.ndarray, truths: np.ndarray, own_terms: list[np.ndarray]) -> list[np.ndarray]:
+    """Weights for each category in turn; ``truths`` has a column for each, ``own_terms`` tells which terms it uses."""
+    n, size = len(truths), len(own_terms[0])
+    everything = rows, columns
     fold = np.arange(n) % FOLDS
     earlier, out = np.zeros((n, 0)), []
-    for truth in truths.T:
+    for truth, used in zip(truths.T, own_terms, strict=True):
+        rows, columns = (x[used[everything[1]]] for x in everything)
         out.append(fit(rows, columns, earlier, truth, np.ones(n, bool), size))
         said = np.zeros(n)
         for k in range(FOLDS):
@@ -106,15 +108,17 @@ def learn(documents: DataFrame, labels: DataFrame, categories: dict[str, str], k
     size, *sums = rows.agg(F.count("*"), *(F.coalesce(F.sum(n), F.lit(0)) for n in names)).first()
     counts = rows.select(*names, F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").alias("n"), *(F.sum(n).alias(n) for n in names))
-    chosen: set[int] = set()
+    chosen: list[set[int]] = []
     for name, total in zip(names, sums, strict=True):
+        chosen.append(set())
         if 0 < total < size:
             # How far the term's share of the category is from the overall one, in standard errors.
             share = total / size
             apart = F.abs(F.col(name) - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
-            chosen |= {r["term"] for r in counts.where("n >= 3").orderBy(F.desc(apart), "term").limit(TERMS).collect()}
+            chosen[-1] = {r["term"] for r in counts.where("n >= 3").orderBy(F.desc(apart), "term").limit(TERMS).collect()}
     number = np.full(1 << BUCKET_BITS, -1, np.int32)
-    number[sorted(chosen)] = np.arange(len(chosen))
+    in_use = sorted(set().union(*chosen))
+    number[in_use] = np.arange(len(in_use))
     shared = documents.sparkSession.sparkContext.broadcast(number)
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +130,7 @@ def learn(documents: DataFrame, labels: DataFrame, categories: dict[str, str], k
     lists = data["terms"].to_pylist()
     truths = np.column_stack([data[n].to_numpy() for n in names]).astype(float)
     return Chain(number, train(np.repeat(np.arange(len(lists)), [len(x) for x in lists]),
-                               np.array([t for x in lists for t in x], np.int64), truths, len(chosen)))
+                               np.array([t for x in lists for t in x], np.int64), truths, [np.array([t in own for t in in_use], bool) for own in chosen]))
 
 
 def with_categories(documents: DataFrame, labels: DataFrame, categories: dict[str, str] | None = None, name: str = "categories",
