@@ -7,6 +7,7 @@ and a document's set falls into one segment for each fragment.
 n-grams, a number that follows from their sizes.  Cut into more than ``d``
 fragments, they have at least one segment in common.  So only documents with
 an equal segment can be linked, however frequent their single n-grams are.
+Of few such documents, only pairs with enough equal segments stay candidates.
 
 *Overlaps.*  For the documents of a candidate group, the overlap of each pair
 is counted fragment by fragment and summed.  Large groups are cut into blocks
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from stratus.llm.tables import components, kept, rows_at_least
 from stratus.llm.words import WHITE, mix, slices, split, windows
 
+CROWD = 16  # sets with an equal segment up to which each pair of them is looked at
 BLOCK = 1024  # sets compared with each other in one task
 MOST_BROADCAST = 2_000_000  # candidate sets' keys that may travel to every task
 
@@ -69,6 +71,10 @@ class Fragments:
         own = int(np.searchsorted(self.bounds, size, "right")) - 1
         return [own, own + 1] if 100 * size >= self.percent * self.bounds[own + 1] else [own]
 
+    def differ(self, kind: int) -> int:
+        """In how many n-grams two similar sets of this class may differ at most."""
+        return 2 * (self.bounds[kind + 1] - 1) * (100 - self.percent) // (100 + self.percent)
+
     def count(self, kind: int) -> tuple[int, int]:
         """The number of fragments, and how many of them a set may leave empty.
 
@@ -76,8 +82,8 @@ class Fragments:
         equal segment that isn't empty, unless both leave more than ``spare``
         empty; such sets count their empty segments too.
         """
+        differ = self.differ(kind)
         top = self.bounds[kind + 1] - 1
-        differ = 2 * top * (100 - self.percent) // (100 + self.percent)
         empty = (differ + 1) * math.exp(-top / (differ + 1))
         spare = math.ceil(empty + 4 * math.sqrt(empty) + 1) if differ else 0
         return differ + 1 + spare, spare
@@ -136,16 +142,17 @@ def spanning(keys: list[np.ndarray], pairs: np.ndarray) -> list[tuple[int, int]]
 def linked_sets(members: DataFrame, percent: int) -> DataFrame:
     """Links among the sets of each group.
 
-    ``members``: ``candidates`` (the group), ``node`` (the set's key) and
-    ``grams``.  Sets of one group are dealt to blocks; every two blocks meet in
-    one task, which returns only links that join its connected sets.
+    ``members``: ``candidates`` (the group), ``blocks`` (how many its sets are
+    dealt to), ``node`` (the set's key; a set may come more than once) and
+    ``grams``.  Every two blocks meet in one task, which returns only links that
+    join its connected sets.
     """
-    sizes = members.groupBy("candidates").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "candidates").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
 
     def compare(found: pa.Table) -> pa.Table:
         own = found.combine_chunks()
+        own = own.take(np.unique(own["node"].to_numpy(), return_index=True)[1]).combine_chunks()
         block, other = own["block"].to_numpy(), own["other"].to_numpy()
         nodes = own["node"].to_numpy()
         grams = [row.values.to_numpy().view(np.uint64) for row in own["grams"]]
@@ -163,6 +170,24 @@ def linked_sets(members: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy(*keys).applyInArrow(compare, "a long, b long")
 
 
+def similar_pairs(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets with as many equal segments as similar sets of their sizes must have.
+
+    Each fragment with unequal segments holds a difference.  So of the
+    fragments that their class has, all but as many as the two may differ in
+    are equal.
+    """
+    sizes = nodes.where("node is not null").select("node", "n_shingles", "differ").distinct()
+    own = shared.select("segment", "node").join(sizes, "node")
+    low, high = (own.toDF(*(f"{side}_{c}" for c in own.columns)) for side in ("a", "b"))
+    pairs = low.join(high, (F.col("a_segment") == F.col("b_segment")) & (F.col("a_node") < F.col("b_node"))
+                     & (100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles")))
+    most = F.floor((F.col("a_n_shingles") + F.col("b_n_shingles")) * (100 - percent) / (100 + percent) + 1e-9)
+    return pairs.groupBy(F.col("a_node").alias("a"), F.col("b_node").alias("b")).agg(
+        F.count("*").alias("n"), F.first(F.greatest("a_differ", "b_differ") + 1 - most).alias("least")).where(
+        "n >= least").select("a", "b")
+
+
 def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents by Jaccard similarity of their sets of word n-grams.
 
@@ -186,31 +211,40 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, key: str
                     "segment": np.concatenate([*own, np.empty(0, np.int64)]),
                     "node": np.repeat(np.array([*sets], np.int64), [len(x) for x in own])})
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 own = shingle_sets(part.column("text"), n)
                 yield pa.record_batch([
                     part.column("id"), pa.array([len(x) for x in own], pa.int64()),
                     pa.array([set_key(x) if len(x) else None for x in own], pa.int64()),
-                    pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["id", "n_shingles", "node", "grams"])
-
-    # Each segment's smallest set stands for all that have it.
-    found = texts.select("text").mapInArrow(segments, "segment long, node long")
-    same = Window.partitionBy("segment").orderBy("node")
-    stars = found.select(F.first("node").over(same).alias("a"), F.col("node").alias("b"))
-    stars = kept(stars.where("a != b").distinct(), "stars")
-    candidates = kept(components(stars).withColumnRenamed("component", "candidates"), "candidates")
+                    pa.array([fragments.differ(fragments.classes(len(x))[0]) if len(x) else 0 for x in own], pa.int64())],
+                    ["id", "n_shingles", "node", "differ"])
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                own = {set_key(x): x.view(np.int64) for x in shingle_sets(part.column("text"), n) if len(x)}
+                yield pa.record_batch([pa.array([*own], pa.int64()), pa.array([*own.values()], pa.list_(pa.int64()))], ["node", "grams"])
+
+    nodes = kept(texts.mapInArrow(keys, "id long, n_shingles long, node long, differ long"), "set keys")
+    same = Window.partitionBy("segment")
+    shared = texts.select("text").mapInArrow(segments, "segment long, node long").withColumns(
+        {"first": F.min("node").over(same), "last": F.max("node").over(same)}).where("first != last")
+    shared = kept(shared.select("segment", "node", "first").distinct().withColumn("n", F.count("*").over(same)), "segments")
+    # Where many sets have a segment, the smallest stands for all.
+    crowds = shared.where((F.col("n") > CROWD) & (F.col("node") != F.col("first"))).select(
+        F.col("first").alias("a"), F.col("node").alias("b"))
+    candidates = components(crowds.unionByName(similar_pairs(shared.where(F.col("n") <= CROWD), nodes, percent)))
+    candidates = candidates.withColumnRenamed("component", "candidates")
+    blocks = candidates.groupBy("candidates").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    candidates = kept(candidates.join(blocks, "candidates"), "candidates")
     few = not rows_at_least(candidates, MOST_BROADCAST)
 
-    all_sets = texts.mapInArrow(sets, "id long, n_shingles long, node long, grams array<long>")
-    all_sets = all_sets.join(F.broadcast(candidates) if few else candidates, "node", "left")
-    # Only candidates' n-grams are kept.
-    all_sets = kept(all_sets.withColumn("grams", F.when(F.col("candidates").isNotNull(), F.col("grams"))), "sets")
-    members = all_sets.where("candidates is not null").dropDuplicates(["node"]).select("candidates", "node", "grams")
+    members = texts.select("text").mapInArrow(sets, "node long, grams array<long>").join(
+        F.broadcast(candidates) if few else candidates, "node")
     groups = components(linked_sets(members, percent))
-    nodes = all_sets.drop("grams", "candidates").join(groups, "node", "left").withColumn(
-        "group", F.coalesce("component", "node"))
+    nodes = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     # Documents without words stay alone: their group is null, and they get their own id.
     first = nodes.where("group is not null").groupBy("group").agg(F.min("id").alias("first"))
     return nodes.join(first, "group", "left").select(

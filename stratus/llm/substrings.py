@@ -137,7 +137,7 @@ def earlier_passages(documents: DataFrame, window: int = WINDOW, key: str = "doc
         the shuffle once for each slice.
         """
         for batch in batches:
-            for part in slices(batch, "text", 1 << 21):
+            for part in slices(batch, "text", 1 << 20):
                 words = split(part.column("text"), WHITE, False)
                 hashes = words.hashes()
                 at = whole(words, window)
