@@ -70,7 +70,7 @@ def is_heavy_rain(precipitation) -> Column:
 
 
 def comfort_score(temp_mean, wind_speed, rainy_flag) -> Column:
-    """Comfort score in [0, 100]; NULL when any input is NULL.
+    """Comfort score in [0, 100]; NULL when any input is NULL, NaN when one is NaN.
 
     Spark's ``greatest``/``least`` skip NULLs, so the clamp is guarded to
     keep a missing wind reading from scoring a perfect 100.
@@ -81,7 +81,7 @@ def comfort_score(temp_mean, wind_speed, rainy_flag) -> Column:
            - F.greatest(F.lit(0), COMFORT_COOL_LIMIT - t) * COMFORT_PER_DEGREE
            - w * COMFORT_PER_WIND
            - F.when(r == 1, F.lit(COMFORT_RAIN_PENALTY)).otherwise(F.lit(0)))
-    return F.when(raw.isNull(), F.lit(None).cast("double")).otherwise(
+    return F.when(raw.isNull() | F.isnan(raw), raw.cast("double")).otherwise(
         F.greatest(F.lit(0.0), F.least(F.lit(100.0), raw)).cast("double"))
 
 
@@ -112,7 +112,8 @@ def midnight(date) -> Column:
 
 
 def iso_seconds(ts) -> Column:
-    return F.date_format(col(ts), "yyyy-MM-dd'T'HH:mm:ss")
+    """``YYYY-MM-DDThh:mm:ss`` as written, whatever the session's time zone."""
+    return F.translate(F.substring(col(ts).cast("string"), 1, 19), " ", "T")
 
 
 def month_key(city, year, month) -> Column:

@@ -24,9 +24,14 @@ def is_special(x) -> Column:
 
 
 def micro_units(x) -> Column:
-    """A reading as a whole number of millionths (NULL, NaN and infinity give NULL)."""
-    v = col(x)
-    return F.when(~is_special(v), F.round(v * MICRO).cast("long"))
+    """A reading as a whole number of millionths (NULL, NaN and infinity give NULL).
+
+    A reading with more decimals raises an error instead of being rounded.
+    """
+    v = col(x).cast("double")
+    whole = F.round(v * MICRO)
+    return F.when(~is_special(v), F.when(whole / MICRO == v, whole.cast("long")).otherwise(
+        F.raise_error(F.concat(F.lit("more than six decimals: "), v.cast("string"))).cast("long")))
 
 
 def special_or(x, exact: Column) -> Column:
@@ -74,8 +79,11 @@ def exact_sum(x) -> Column:
 
     Adds the values as decimals with nine fractional digits, so every
     partitioning of the rows gives the same result.  NaN or infinite readings
-    make the sum NaN.
+    make the sum NaN; a reading with more decimals raises an error.
     """
-    v = col(x)
-    total = F.sum(F.when(~is_special(v), v.cast("decimal(38,9)"))).cast("double")
+    v = col(x).cast("double")
+    exact = v.cast("decimal(38,9)")
+    total = F.sum(F.when(~is_special(v), F.when(exact.cast("double") == v, exact).otherwise(
+        F.raise_error(F.concat(F.lit("more than nine decimals: "), v.cast("string"))).cast("decimal(38,9)")))
+    ).cast("double")
     return special_or(v, total)

@@ -1,14 +1,11 @@
-"""Grouped percentiles, exact and approximate.
+"""Grouped percentiles, exact and approximate, in one pass over the rows.
 
 Exact percentiles use the continuous definition: the value at rank p(n-1)
 (from 0) of the n non-null values sorted ascending, interpolated linearly
-between its two neighbours.  The plan never gathers a group's rows: it first
-counts each distinct value per (group, measure) with a map-side partial
-aggregate, then walks the cumulative counts of those distinct values.  State
-is bounded by the number of distinct readings, not rows, so one group holding
-a third of all rows costs no more than any other.  Readings carry one or two
-decimals, so distinct values per group stay in the thousands at any scale.  The rank is computed from
-p as an exact fraction with integer arithmetic.
+between its two neighbours.  The aggregate counts distinct values map-side, so
+its state is bounded by the number of distinct readings, not rows: readings
+carry one or two decimals, and one group holding a third of all rows costs no
+more than any other.
 
 Approximate percentiles use Spark's ``percentile_approx`` sketch, whose rank
 error is at most n / accuracy.
@@ -16,29 +13,9 @@ error is at most n / accuracy.
 
 from __future__ import annotations
 
-from fractions import Fraction
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.numeric import int_div
-
-
-def _value_counts(df: DataFrame, keys: list[str],
-                  specs: dict[str, tuple[str, float]]) -> DataFrame:
-    """(keys..., measure, value, cnt): rows per distinct value of each spec's column.
-
-    One aggregate per measure, unioned: each reads only its own column and
-    combines map-side, which is cheaper than exploding every row into one
-    row per measure.  NULL values are counted too, so every group appears.
-    """
-    parts = [df.groupBy(*keys, F.col(c).cast("double").alias("value"))
-             .agg(F.count(F.lit(1)).alias("cnt"))
-             .select(*keys, F.lit(name).alias("measure"), "value", "cnt")
-             for name, (c, _) in specs.items()]
-    return reduce(DataFrame.unionByName, parts)
-
 
 def exact_percentiles(df: DataFrame, keys: list[str],
                       specs: dict[str, tuple[str, float]]) -> DataFrame:
@@ -46,51 +23,8 @@ def exact_percentiles(df: DataFrame, keys: list[str],
 
     A percentile is NULL when its column has no non-null value in the group.
     """
-    counts = _value_counts(df, keys, specs)
-    present = F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
-    group = Window.partitionBy(*keys, "measure")
-    running = group.orderBy(F.col("value").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-
-    # p as a fraction with a small denominator, so ranks are exact integer arithmetic
-    fractions = {name: Fraction(p).limit_denominator(1_000_000) for name, (_, p) in specs.items()}
-    num = F.lit(None).cast("long")
-    den = F.lit(None).cast("long")
-    for name, frac in fractions.items():
-        num = F.when(F.col("measure") == name, F.lit(frac.numerator)).otherwise(num)
-        den = F.when(F.col("measure") == name, F.lit(frac.denominator)).otherwise(den)
-
-    ranked = (
-        counts.withColumn("_n", F.sum(present).over(group))
-        .withColumn("_upto", F.sum(present).over(running))
-        .withColumn("_before", F.col("_upto") - present)
-        .withColumn("_num", num).withColumn("_den", den)
-        .withColumn("_scaled", F.col("_num") * (F.col("_n") - 1))
-        .withColumn("_lo", int_div(F.col("_scaled"), F.col("_den")))
-        .withColumn("_rem", F.col("_scaled") - F.col("_lo") * F.col("_den"))
-        .withColumn("_hi", F.col("_lo") + F.when(F.col("_rem") > 0, 1).otherwise(0))
-    )
-
-    def holds(rank):
-        return (F.col("value").isNotNull() & (F.col("_before") <= rank)
-                & (rank < F.col("_upto")))
-
-    # Only the (at most two) distinct values around each target rank are
-    # needed; keep them and pivot straight to one row per group.
-    near = ranked.where(holds(F.col("_lo")) | holds(F.col("_hi")) | (F.col("_n") == 0))
-    aggs = []
-    for name in specs:
-        mine = F.col("measure") == name
-        aggs += [F.max(F.when(mine & holds(F.col("_lo")), F.col("value"))).alias(f"_lo_{name}"),
-                 F.max(F.when(mine & holds(F.col("_hi")), F.col("value"))).alias(f"_hi_{name}"),
-                 F.max(F.when(mine, F.col("_rem") / F.col("_den"))).alias(f"_f_{name}")]
-    picked = near.groupBy(*keys).agg(*aggs)
-
-    def interpolate(name):
-        lo, hi, frac = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_f_{name}")
-        return F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(name)
-
-    return picked.select(*keys, *[interpolate(name) for name in specs])
+    return df.groupBy(*keys).agg(
+        *[F.percentile(F.col(c).cast("double"), p).alias(name) for name, (c, p) in specs.items()])
 
 
 def approx_percentiles(df: DataFrame, keys: list[str], specs: dict[str, tuple[str, float]],

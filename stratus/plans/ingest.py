@@ -63,8 +63,8 @@ def full_refresh(rows: DataFrame, quarantine: DataFrame, table: VersionedTable,
     counted = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     version = table.write(counted)
     loaded = int(observation.get.get("rows", 0))
-    quarantine_path = f"{quarantine_path}/v={version}"
-    quarantine.write.mode("ignore").parquet(quarantine_path)
+    rejected = VersionedTable(table.spark, quarantine_path)
+    quarantine_path = rejected.version_path(rejected.write(quarantine, version=version))
     log.info("loaded %d rows into %s (version %d)", loaded, table.root, version)
     return LoadReport(table=table, version=version, rows_loaded=loaded,
                       quarantine_path=quarantine_path)

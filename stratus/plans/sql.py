@@ -1,85 +1,43 @@
-"""Standalone SQL forms of the jobs, for checking them against another engine.
+"""SQL forms of the jobs, for checking them against another engine.
 
-Each query reads only the input tables by name (``observations`` and so on);
-the models it builds on are prepended as common table expressions.  The SQL
-is written for DuckDB and is used by the tests as an independent statement of
-what each job returns.
+Each query reads the input tables (``observations`` and so on) and the models
+(``weather_features``, ``monthly_anomalies``, ``rain_streaks``,
+``monthly_trend``, ``wind_comfort``) by name.  The SQL is written for DuckDB.
 """
 
 from __future__ import annotations
 
-from stratus.operators import (anomalies, comfort, features, forecast, monthly, quality, reports,
-                               streaks, trends)
+from stratus.operators import anomalies, forecast, monthly, quality, reports, streaks, trends
 
-# Model name -> (SQL over earlier models, models it reads).
-MODELS = {
-    "weather_features": (features.WEATHER_FEATURES_SQL, []),
-    "monthly_anomalies": (anomalies.MONTHLY_ANOMALIES_SQL, ["weather_features"]),
-    "rain_streaks": (streaks.RAIN_STREAKS_SQL, ["weather_features"]),
-    "monthly_trend": (trends.MONTHLY_TREND_SQL, ["weather_features"]),
-    "wind_comfort": (comfort.WIND_COMFORT_SQL, ["weather_features"]),
-}
-
-
-def standalone(sql: str, needs: list[str]) -> str:
-    """Prefix ``sql`` with the model CTEs it needs, dependencies first."""
-    order: list[str] = []
-
-    def visit(name: str) -> None:
-        if name in order:
-            return
-        for dep in MODELS[name][1]:
-            visit(dep)
-        order.append(name)
-
-    for name in needs:
-        visit(name)
-    if not order:
-        return sql
-    ctes = ",\n".join(f"{name} AS ({MODELS[name][0]})" for name in order)
-    body = sql.strip()
-    if body[:5].upper() == "WITH ":
-        return f"WITH {ctes},\n{body[5:]}"
-    return f"WITH {ctes}\n{body}"
-
-
-def _model(name: str) -> str:
-    sql, deps = MODELS[name]
-    return standalone(sql, deps)
-
-
-# Job name -> standalone SQL.
+# Job name -> SQL.
 QUERIES = {
-    "weather_features": _model("weather_features"),
-    "city_thresholds": standalone(anomalies.CITY_THRESHOLDS_SQL, ["weather_features"]),
-    "daily_anomaly_flags": standalone(anomalies.DAILY_ANOMALY_FLAGS_SQL, ["weather_features"]),
-    "monthly_anomalies": _model("monthly_anomalies"),
-    "rain_streaks": _model("rain_streaks"),
-    "rain_streaks_exact": standalone(streaks.RAIN_STREAKS_EXACT_SQL, ["weather_features"]),
-    "monthly_trend": _model("monthly_trend"),
-    "wind_comfort": _model("wind_comfort"),
-    "heavy_rain_days_monthly": standalone(monthly.HEAVY_RAIN_DAYS_MONTHLY_SQL, ["weather_features"]),
-    "annual_temperature_trend": standalone(reports.ANNUAL_TEMPERATURE_TREND_SQL, ["monthly_trend"]),
-    "seasonal_comfort": standalone(reports.SEASONAL_COMFORT_SQL, ["wind_comfort"]),
-    "most_comfortable_band": standalone(reports.MOST_COMFORTABLE_BAND_SQL, ["wind_comfort"]),
-    "annual_streaks": standalone(reports.ANNUAL_STREAKS_SQL, ["rain_streaks"]),
-    "dry_streak_by_season": standalone(reports.DRY_STREAK_BY_SEASON_SQL, ["rain_streaks"]),
-    "anomalies_by_season": standalone(reports.ANOMALIES_BY_SEASON_SQL, ["monthly_anomalies"]),
-    "top_anomaly_kind": standalone(reports.TOP_ANOMALY_KIND_SQL, ["monthly_anomalies"]),
-    "most_anomalous_season": standalone(reports.MOST_ANOMALOUS_SEASON_SQL, ["monthly_anomalies"]),
-    "mean_anomaly_days_by_city": standalone(reports.MEAN_ANOMALY_DAYS_BY_CITY_SQL, ["monthly_anomalies"]),
-    "rainfall_by_city": standalone(reports.RAINFALL_BY_CITY_SQL, ["rain_streaks"]),
-    "wettest_city": standalone(reports.WETTEST_CITY_SQL, ["rain_streaks"]),
-    "apparent_gap_by_city": standalone(reports.APPARENT_GAP_BY_CITY_SQL, ["monthly_trend"]),
-    "check_suite": standalone(quality.CHECK_SUITE_SQL, list(quality.CHECK_SUITE)),
+    "city_thresholds": anomalies.CITY_THRESHOLDS_SQL,
+    "daily_anomaly_flags": anomalies.DAILY_ANOMALY_FLAGS_SQL,
+    "monthly_anomalies": anomalies.MONTHLY_ANOMALIES_SQL,
+    "rain_streaks_exact": streaks.RAIN_STREAKS_EXACT_SQL,
+    "monthly_trend": trends.MONTHLY_TREND_SQL,
+    "heavy_rain_days_monthly": monthly.HEAVY_RAIN_DAYS_MONTHLY_SQL,
+    "annual_temperature_trend": reports.ANNUAL_TEMPERATURE_TREND_SQL,
+    "seasonal_comfort": reports.SEASONAL_COMFORT_SQL,
+    "most_comfortable_band": reports.MOST_COMFORTABLE_BAND_SQL,
+    "annual_streaks": reports.ANNUAL_STREAKS_SQL,
+    "dry_streak_by_season": reports.DRY_STREAK_BY_SEASON_SQL,
+    "anomalies_by_season": reports.ANOMALIES_BY_SEASON_SQL,
+    "top_anomaly_kind": reports.TOP_ANOMALY_KIND_SQL,
+    "most_anomalous_season": reports.MOST_ANOMALOUS_SEASON_SQL,
+    "mean_anomaly_days_by_city": reports.MEAN_ANOMALY_DAYS_BY_CITY_SQL,
+    "rainfall_by_city": reports.RAINFALL_BY_CITY_SQL,
+    "wettest_city": reports.WETTEST_CITY_SQL,
+    "apparent_gap_by_city": reports.APPARENT_GAP_BY_CITY_SQL,
+    "check_suite": quality.CHECK_SUITE_SQL,
     "raw_key_check": quality.RAW_KEY_CHECK_SQL,
     "coordinate_conflicts": quality.COORDINATE_CONFLICTS_SQL,
     "series_gaps": quality.SERIES_GAPS_SQL,
     "city_name_variants": quality.CITY_NAME_VARIANTS_SQL,
-    "temp_max_forecast": standalone(forecast.TEMP_MAX_FORECAST_SQL, ["weather_features"]),
-    "forecast_backtest": standalone(forecast.FORECAST_BACKTEST_SQL, ["weather_features"]),
-    "history_with_forecast": standalone(forecast.HISTORY_WITH_FORECAST_SQL, ["weather_features"]),
-    "city_season_summary": standalone(reports.CITY_SEASON_SUMMARY_SQL, ["weather_features"]),
-    "annual_trend_filtered": standalone(reports.ANNUAL_TREND_FILTERED_SQL, ["monthly_trend"]),
-    "rainfall_share_filtered": standalone(reports.RAINFALL_SHARE_FILTERED_SQL, ["rain_streaks"]),
+    "temp_max_forecast": forecast.TEMP_MAX_FORECAST_SQL,
+    "forecast_backtest": forecast.FORECAST_BACKTEST_SQL,
+    "history_with_forecast": forecast.HISTORY_WITH_FORECAST_SQL,
+    "city_season_summary": reports.CITY_SEASON_SUMMARY_SQL,
+    "annual_trend_filtered": reports.ANNUAL_TREND_FILTERED_SQL,
+    "rainfall_share_filtered": reports.RAINFALL_SHARE_FILTERED_SQL,
 }

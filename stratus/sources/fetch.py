@@ -65,12 +65,20 @@ class HttpTransport:
             return 503, json.dumps({"error": True, "reason": str(err)})
 
 
+HELD_RESPONSES = 32  # kept in memory by a task at most
+RESPONSE_COLUMNS = ["location_id", "city", "latitude", "longitude", "run_date", "requested_at",
+                    "landed_at", "status", "body", "attempt"]
+
+
 def _fetch_partition(transport: Callable, run_date: dt.date, past_days: int,
                      max_attempts: int, backoff_seconds: float):
     def run(batches):
         for pdf in batches:
-            out = []
+            out = []  # responses not yet handed on
             for row in pdf.itertuples(index=False):
+                if len(out) >= HELD_RESPONSES:
+                    yield pd.DataFrame(out, columns=RESPONSE_COLUMNS)
+                    out = []
                 params = request_params(row.lat, row.lon, past_days)
                 for attempt in range(1, max_attempts + 1):
                     requested = pd.Timestamp.now(tz="UTC")
@@ -81,9 +89,7 @@ def _fetch_partition(transport: Callable, run_date: dt.date, past_days: int,
                     if status not in RETRYABLE or attempt == max_attempts:
                         break
                     time.sleep(backoff_seconds * attempt)
-            yield pd.DataFrame(out, columns=[
-                "location_id", "city", "latitude", "longitude", "run_date", "requested_at",
-                "landed_at", "status", "body", "attempt"])
+            yield pd.DataFrame(out, columns=RESPONSE_COLUMNS)
     return run
 
 

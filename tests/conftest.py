@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 
 import duckdb
 import pytest
 
+from stratus.plans import marts
 from stratus.session import local_session
 
 TABLES = ["observations", "locations", "fetches", "trend_history"]
@@ -28,8 +30,22 @@ def spark():
     yield session
 
 
-def duck(folder: str):
+MODELS = ["weather_features", "monthly_anomalies", "rain_streaks", "monthly_trend", "wind_comfort"]
+
+
+@functools.cache
+def written_models(spark, folder: str) -> dict[str, str]:
+    """The models of a folder's raw table as Parquet, for SQL that reads them by name."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in MODELS:
+        getattr(marts, name)(spark, folder).write.parquet(f"{root}/{name}")
+    return {name: f"{root}/{name}/*.parquet" for name in MODELS}
+
+
+def duck(folder: str, spark):
     con = duckdb.connect()
+    for name, path in written_models(spark, folder).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):

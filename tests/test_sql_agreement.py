@@ -30,5 +30,5 @@ def test_job_matches_sql(spark, folder, name):
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
     actual = job(name)(spark, path).toPandas()
-    expected = duck(path).sql(STATEMENTS[name]).df()
+    expected = duck(path, spark).sql(STATEMENTS[name]).df()
     assert same_rows(actual, expected) == []
