@@ -94,7 +94,8 @@ def judged(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url: st
     each = urls.select("text", "good", "bad", F.explode(characters(F.col("text"), ORDER)).alias("gram"))
     grams = kept(each.groupBy("gram").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "grams")
     ratios = character_ratios(grams)
-    scores = each.join(ratios, "gram").groupBy("text").agg(
+    # Spark judges ``each`` by the size of ``urls``, which is far smaller, and would broadcast it.
+    scores = each.hint("merge").join(ratios, "gram").groupBy("text").agg(
         F.avg("ratio").alias("score"), F.first("good").alias("good"), F.first("bad").alias("bad"))
     scores = kept(scores, "url scores")
     least = threshold(scores)
