@@ -5,9 +5,11 @@ and a document's set falls into one segment for each fragment.
 
 *Candidates.*  Two sets that are similar enough differ in at most ``d``
 n-grams, a number that follows from their sizes.  Cut into more than ``d``
-fragments, they have at least one segment in common.  So only documents with
-an equal segment can be linked, however frequent their single n-grams are.
-Of few such documents, only pairs with enough equal segments stay candidates.
+fragments, they have some segments in common.  So only documents with an equal
+segment can be linked, however frequent their single n-grams are.  A set leaves
+out its most frequent segments, one fewer than it has in common with any similar
+set: the rarest one that two similar sets share then stays in both.  Where few
+documents have a segment, only pairs with enough equal segments stay candidates.
 
 *Overlaps.*  For the documents of a candidate group, the overlap of each pair
 is counted fragment by fragment and summed.  Large groups are cut into blocks
@@ -83,23 +85,27 @@ class Fragments:
         empty; such sets count their empty segments too.
         """
         differ = self.differ(kind)
-        top = self.bounds[kind + 1] - 1
-        empty = (differ + 1) * math.exp(-top / (differ + 1))
+        smallest = -(-self.bounds[kind] * self.percent // 100)
+        empty = (differ + 1) * math.exp(-smallest / (differ + 1))
         spare = math.ceil(empty + 4 * math.sqrt(empty) + 1) if differ else 0
         return differ + 1 + spare, spare
 
-    def segments(self, grams: np.ndarray) -> np.ndarray:
-        """A hash for each segment of a set, with its fragment and class."""
+    def segments(self, grams: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        """For each class of a set, a hash for each segment, and how many of them any similar set has at least."""
         out = []
         for kind in self.classes(len(grams)):
             count, spare = self.count(kind)
             at = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
             place = lambda x, kind=kind: mix(x + np.uint64(kind << 40))
-            out.append(mix(np.add.reduceat(mix(grams), first) ^ place(at[first])))
+            own = mix(np.add.reduceat(mix(grams), first) ^ place(at[first]))
             if count - len(first) > spare:
-                out.append(place(np.setdiff1d(np.arange(count, dtype=np.uint64), at[first])))
-        return np.concatenate(out).view(np.int64)
+                own, common = np.append(own, place(np.setdiff1d(np.arange(count, dtype=np.uint64), at[first]))), 1
+            else:
+                largest = min(self.bounds[kind + 1] - 1, len(grams) * 100 // self.percent)
+                common = len(first) - (len(grams) + largest) * (100 - self.percent) // (100 + self.percent)
+            out.append((own.view(np.int64), common))
+        return out
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray], fragments: int = 16) -> np.ndarray:
@@ -173,19 +179,20 @@ def linked_sets(members: DataFrame, percent: int) -> DataFrame:
 def similar_pairs(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets with as many equal segments as similar sets of their sizes must have.
 
-    Each fragment with unequal segments holds a difference.  So of the
-    fragments that their class has, all but as many as the two may differ in
-    are equal.
+    ``shared``: ``segment``, ``node``, ``segments`` (how many the set has) and
+    ``crowded`` (how many of these are too frequent to be in ``shared``).  Each
+    fragment with unequal segments holds a difference, so all but as many as
+    the two may differ in are equal.
     """
-    sizes = nodes.where("node is not null").select("node", "n_shingles", "differ").distinct()
-    own = shared.select("segment", "node").join(sizes, "node")
+    own = shared.select("segment", "node", "segments", "crowded").join(
+        nodes.where("node is not null").select("node", "n_shingles").distinct(), "node")
     low, high = (own.toDF(*(f"{side}_{c}" for c in own.columns)) for side in ("a", "b"))
     pairs = low.join(high, (F.col("a_segment") == F.col("b_segment")) & (F.col("a_node") < F.col("b_node"))
                      & (100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles")))
     most = F.floor((F.col("a_n_shingles") + F.col("b_n_shingles")) * (100 - percent) / (100 + percent) + 1e-9)
-    return pairs.groupBy(F.col("a_node").alias("a"), F.col("b_node").alias("b")).agg(
-        F.count("*").alias("n"), F.first(F.greatest("a_differ", "b_differ") + 1 - most).alias("least")).where(
-        "n >= least").select("a", "b")
+    least = F.least("a_segments", "b_segments") - most - F.least("a_crowded", "b_crowded")
+    return pairs.groupBy(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_segments", "b_segments").agg(
+        F.count("*").alias("n"), F.max(least).alias("least")).where("n >= least").select("a", "b")
 
 
 def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,10 +213,13 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, key: str
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = {set_key(x): x for x in shingle_sets(part.column("text"), n) if len(x)}
-                own = [fragments.segments(x) for x in sets.values()]
+                own = [(node, *found) for node, x in sets.items() for found in fragments.segments(x)]
+                sizes = [len(x) for _, x, _ in own]
                 yield pa.record_batch({
-                    "segment": np.concatenate([*own, np.empty(0, np.int64)]),
-                    "node": np.repeat(np.array([*sets], np.int64), [len(x) for x in own])})
+                    "segment": np.concatenate([*(x for _, x, _ in own), np.empty(0, np.int64)]),
+                    "node": np.repeat(np.array([node for node, *_ in own], np.int64), sizes),
+                    "segments": np.repeat(np.array(sizes, np.int32), sizes),
+                    "common": np.repeat(np.array([common for *_, common in own], np.int32), sizes)})
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,9 +227,7 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, key: str
                 own = shingle_sets(part.column("text"), n)
                 yield pa.record_batch([
                     part.column("id"), pa.array([len(x) for x in own], pa.int64()),
-                    pa.array([set_key(x) if len(x) else None for x in own], pa.int64()),
-                    pa.array([fragments.differ(fragments.classes(len(x))[0]) if len(x) else 0 for x in own], pa.int64())],
-                    ["id", "n_shingles", "node", "differ"])
+                    pa.array([set_key(x) if len(x) else None for x in own], pa.int64())], ["id", "n_shingles", "node"])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,14 +235,16 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, key: str
                 own = {set_key(x): x.view(np.int64) for x in shingle_sets(part.column("text"), n) if len(x)}
                 yield pa.record_batch([pa.array([*own], pa.int64()), pa.array([*own.values()], pa.list_(pa.int64()))], ["node", "grams"])
 
-    nodes = kept(texts.mapInArrow(keys, "id long, n_shingles long, node long, differ long"), "set keys")
-    same = Window.partitionBy("segment")
-    shared = texts.select("text").mapInArrow(segments, "segment long, node long").withColumns(
+    nodes = kept(texts.mapInArrow(keys, "id long, n_shingles long, node long"), "set keys")
+    same, own = Window.partitionBy("segment"), Window.partitionBy("node", "segments", "common")
+    shared = texts.select("text").mapInArrow(segments, "segment long, node long, segments int, common int").withColumns(
         {"first": F.min("node").over(same), "last": F.max("node").over(same)}).where("first != last")
-    shared = kept(shared.select("segment", "node", "first").distinct().withColumn("n", F.count("*").over(same)), "segments")
+    shared = shared.drop("first", "last").distinct().withColumn("n", F.count("*").over(same)).withColumns(
+        {"crowded": F.count_if(F.col("n") > CROWD).over(own), "place": F.row_number().over(own.orderBy(F.desc("n"), "segment"))})
+    shared = kept(shared, "segments")
     # Where many sets have a segment, the smallest stands for all.
-    crowds = shared.where((F.col("n") > CROWD) & (F.col("node") != F.col("first"))).select(
-        F.col("first").alias("a"), F.col("node").alias("b"))
+    crowds = shared.where((F.col("n") > CROWD) & (F.col("place") >= F.col("common"))).select(
+        F.min("node").over(same).alias("a"), F.col("node").alias("b"))
     candidates = components(crowds.unionByName(similar_pairs(shared.where(F.col("n") <= CROWD), nodes, percent)))
     candidates = candidates.withColumnRenamed("component", "candidates")
     blocks = candidates.groupBy("candidates").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

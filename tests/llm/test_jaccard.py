@@ -43,7 +43,7 @@ def test_same_as_comparing_all_pairs(spark, monkeypatch, n, percent):
     assert similar_groups(docs.limit(0), n, percent).count() == 0
 
 
-def test_sets_that_differ_as_much_as_allowed_share_a_segment():
+def test_sets_that_differ_as_much_as_allowed_share_enough_segments():
     rng = np.random.default_rng(1)
     for percent in (80, 85):
         cut = Fragments(percent)
@@ -55,4 +55,5 @@ def test_sets_that_differ_as_much_as_allowed_share_a_segment():
                 extra = common * (100 - percent) // percent  # on either side, all together
                 left = int(rng.integers(0, extra + 1))
                 a, b = grams[:common + left], np.append(grams[:common], grams[common + left:common + extra])
-                assert set(cut.segments(np.sort(a))) & set(cut.segments(np.sort(b)))
+                # In some class they share as many as either has in common with any similar set.
+                assert any(len(np.intersect1d(x, y)) >= max(n, m, 1) for x, n in cut.segments(np.sort(a)) for y, m in cut.segments(np.sort(b)))
