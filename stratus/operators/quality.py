@@ -93,24 +93,19 @@ def check_suite(models: dict[str, DataFrame], suite: dict | None = None) -> Data
 
 
 def raw_key_check(raw: DataFrame, key: list[str] = RAW_KEY) -> DataFrame:
-    """Nulls and repeats of the raw table's declared key, plus exact repeat rows."""
-    null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
-    totals = raw.agg(F.count(F.lit(1)).alias("total_rows"),
-                     F.count_if(null_key).alias("null_key_rows"))
-    by_key = (raw.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-              .agg(F.count(F.lit(1)).alias("duplicate_key_groups"),
-                   F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("extra_rows")))
+    """Nulls and repeats of the raw table's declared key, plus exact repeat rows.
+
+    One scan: equal rows are counted first, then added up per key.
+    """
     columns = [c for c in RAW_COLUMNS if c in raw.columns]
-    repeats = (raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-               .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long")
-                    .alias("exact_repeat_rows")))
-    one = [F.lit(1).alias("_one")]
-    totals, by_key, repeats = (d.select("*", *one) for d in (totals, by_key, repeats))
-    return (totals.join(F.broadcast(by_key), "_one").join(F.broadcast(repeats), "_one")
-            .select("total_rows", "null_key_rows", "duplicate_key_groups", "extra_rows",
-                    "exact_repeat_rows",
-                    ((F.col("null_key_rows") == 0) & (F.col("duplicate_key_groups") == 0))
-                    .alias("passed")))
+    per_key = (raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy(*key).agg(F.sum("_n").alias("_rows"), F.sum(F.col("_n") - 1).alias("_repeats")))
+    null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
+    totals = {"total_rows": F.sum("_rows"), "null_key_rows": F.sum(F.when(null_key, F.col("_rows"))),
+              "duplicate_key_groups": F.count_if(F.col("_rows") > 1),
+              "extra_rows": F.sum(F.col("_rows") - 1), "exact_repeat_rows": F.sum("_repeats")}
+    return per_key.agg(*[F.coalesce(total, F.lit(0)).cast("long").alias(name) for name, total in totals.items()]).withColumn(
+        "passed", (F.col("null_key_rows") == 0) & (F.col("duplicate_key_groups") == 0))
 
 
 def coordinate_conflicts(raw: DataFrame) -> DataFrame:
