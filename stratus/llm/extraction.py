@@ -4,12 +4,17 @@ A page falls into blocks at its block-level tags.  The first pass decides a
 block by its link density, its length and its share of stop words, or by the
 part of the page it lies in.  Short blocks often stay undecided; the second
 pass gives them the label of the nearest decided ones.
+
+Tags, classes and ids mark parts that aren't the article, but some of them
+belong to a wrapper around it, such as a form around the whole page or a class
+like "with-sidebar".  The text inside tells the two apart.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -47,49 +52,70 @@ cookies discussion disqus footer form gdpr header login masthead menu modal nav
 notices notification pager pagination popup promo promotion recommended related replies reply responses search share
 sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
 """.split())
+# Reader comments are often longer than the article.
+COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply responses".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?:^|[\s"'])(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 _PARTS = re.compile(r"[^a-z]+")
 _WORDS = re.compile(r"\w+")
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")  # scripts without blanks between words
+
+
+@dataclass(eq=False)
+class Part:
+    """An element marked as not the article."""
+
+    kind: str  # "hidden", "comments" or "other"
+    around: Part | None  # the next marked element outside
+    in_article: bool
+    wrapper: bool = False  # the mark doesn't hold for what is inside
 
 
 @dataclass
 class Block:
     text: str
     linked: int  # characters inside links
-    other: bool  # in a part of the page that isn't the article
+    part: Part | None  # the innermost marked element around it
     article: int  # which article or main part it lies in, 0 for none
 
+    @property
+    def other(self) -> bool:
+        """Whether it lies in a part of the page that isn't the article."""
+        return self.part is not None and not self.part.wrapper
 
-def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in OTHER_TAGS or tag == "header" and not in_article:
-        return True
+
+def _mark(tag: str, attributes: str, in_article: bool) -> str | None:
+    """The kind of part that an element is marked as, if any."""
+    kind = "other" if tag in OTHER_TAGS or tag == "header" and not in_article else None
     if tag in ("body", "html", "article", "main") or not attributes:
-        return False
+        return kind
     for name, *values in _NAMES.findall(attributes):
-        value = "".join(values).lower()
-        if name.lower() == "role" and value in OTHER_ROLES or name.lower() == "hidden" or (
-                name.lower() == "aria-hidden" and value == "true"):
-            return True
-        if name.lower() in ("class", "id") and (tag != "header" or not in_article) and any(
-                part in OTHER_NAMES for part in _PARTS.split(value)):
-            return True
-    return False
-
-
-def blocks(page: str) -> list[Block]:
-    """The page's text by block-level element, white space collapsed, character references decoded."""
+        name, value = name.lower(), "".join(values).lower()
+        if name == "hidden":
+            return "hidden"
+        if name == "role" and value in OTHER_ROLES or name == "aria-hidden" and value == "true":
+            kind = kind or "other"
+        if name in ("class", "id") and (tag != "header" or not in_article):
+            parts = OTHER_NAMES.intersection(_PARTS.split(value))
+            if parts:
+                kind = "comments" if parts & COMMENT_NAMES else kind or "other"
+    return kind
+
+
+def blocks(page: str) -> tuple[list[Block], list[Part]]:
+    """The page's text by block-level element, white space collapsed, character references decoded; and its marked parts."""
     out: list[Block] = []
+    parts: list[Part] = []
     texts: list[str] = []
     linked = 0
-    stack: list[tuple[str, bool, bool, int]] = []  # tag, hidden, other, article
-    hidden, other, article, articles, links = False, False, 0, 0, 0
+    stack: list[tuple[str, bool, Part | None, int]] = []  # tag, hidden, marked part, article
+    hidden, inside, article, articles, links = False, None, 0, 0, 0
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(texts)).split()):
-            out.append(Block(text, linked, other, article))
+            out.append(Block(text, linked, inside, article))
         texts.clear()
         linked = 0
 
@@ -118,44 +144,89 @@ def blocks(page: str) -> list[Block]:
                 continue
             if tag not in BLOCK_TAGS and tag not in HIDDEN_TAGS and any(t in BLOCK_TAGS for t, *_ in stack[depth:]):
                 continue  # an inline end tag doesn't close blocks
-            _, hidden, other, article = stack[depth]
+            _, hidden, inside, article = stack[depth]
             del stack[depth:]
             links = sum(t == "a" for t, *_ in stack)
         elif tag not in VOID_TAGS:
             if tag == "p" and stack and stack[-1][0] == "p":
-                _, hidden, other, article = stack.pop()
-            stack.append((tag, hidden, other, article))
+                _, hidden, inside, article = stack.pop()
+            stack.append((tag, hidden, inside, article))
             hidden = hidden or tag in HIDDEN_TAGS or tag in RAW_TAGS
-            if tag in ("article", "main") and not article and not other:
+            if tag in ("article", "main") and not article:
                 articles += 1
                 article = articles
-            other = other or _is_other(tag, attributes, article > 0)
+            if kind := _mark(tag, attributes, article > 0):
+                inside = Part(kind, inside, article > 0)
+                parts.append(inside)
             links += tag == "a"
             if tag in RAW_TAGS:
                 stop = re.compile(f"</{tag}", re.I).search(page, at)
                 at = stop.start() if stop else end
     close()
-    return out
+    return out, parts
 
 
-def first_pass(own: Block, has_article: bool) -> bool | None:
-    """Whether a block is content; None if that is open."""
-    if own.other or has_article and not own.article:
-        return False
+def by_density(own: Block) -> tuple[bool | None, int]:
+    """Whether a block reads as content, None if that is open; and its number of words."""
     words = _WORDS.findall(own.text.lower())
     if own.linked > LINKS * len(own.text):
-        return None if own.article else False
+        return None if own.article else False, len(words)
     common = sum(w in COMMON for w in words)
     if len(words) >= LONG or len(words) >= SHORT and common >= STOP_WORDS * len(words):
-        return True
-    return None
+        return True, len(words)
+    return None, len(words)
+
+
+def _unspaced_words(text: str) -> int:
+    """About how many words a text has in scripts without blanks; 0 if it is too short to be prose."""
+    n = 0 if text.isascii() else len(_UNSPACED.findall(text)) // 2
+    return n if n >= SHORT else 0
+
+
+def find_wrappers(own: list[Block], parts: list[Part], prose: list[int]) -> None:
+    """Tell wrappers around the article from marked parts that aren't the article.
+
+    ``prose`` has the number of words of each block that reads as content, 0 for
+    the others.  A marked part is a wrapper if it holds most of the page's prose,
+    or an article longer than all prose outside marked parts.  On a page without
+    prose every block counts the same, and a wrapper without an article must hold
+    all of them.  Reader comments count only on a page that has hardly any other
+    prose; hidden parts never do.
+    """
+    most = 0.5 if any(prose) else 1 - 0.5 / max(len(own), 1)
+    prose = prose if any(prose) else [1] * len(own)
+    direct, articles = Counter(), Counter()
+    for block, n in zip(own, prose, strict=True):
+        direct[block.part] += n
+        articles[block.part] += n if block.article else 0
+    free = direct[None]
+    for comments in (False, True):
+        if comments and free >= LONG:
+            break
+        total, in_articles = direct.copy(), articles.copy()
+        for part in reversed(parts):  # inner ones first
+            if part.kind == "other" or comments and part.kind == "comments":
+                total[part.around] += total[part]
+                in_articles[part.around] += in_articles[part]
+        for part in sorted(parts, key=lambda p: -total[p]):  # of equal ones, the outer first
+            if part.wrapper or part.kind == "hidden" or part.around and not part.around.wrapper:
+                continue
+            if part.kind == "comments" and (not comments or free >= LONG):
+                continue
+            if total[part] > most * total[None] or not part.in_article and in_articles[part] > free:
+                part.wrapper = True
+                free += direct[part]
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by line ends; empty for a page without any."""
-    own = blocks(page or "")
-    has_article = any(b.article for b in own)
-    labels = [first_pass(b, has_article) for b in own]
+    own, parts = blocks(page or "")
+    dense = [by_density(b) for b in own]
+    if parts:
+        find_wrappers(own, parts, [n if label else _unspaced_words(b.text) if label is None else 0
+                                   for b, (label, n) in zip(own, dense, strict=True)])
+    has_article = any(b.article and not b.other for b in own)
+    labels = [False if b.other or has_article and not b.article else label for b, (label, _) in zip(own, dense, strict=True)]
     decided = [i for i, label in enumerate(labels) if label is not None]
     out = []
     for i, (block, label) in enumerate(zip(own, labels, strict=True)):

@@ -98,3 +98,20 @@ def test_main_text(spark):
     pages = spark.createDataFrame([(1, PAGE, 1), (2, None, 1), (3, "", 1), (4, "<p>x", 1), (5, "<" * 9999, 1)], "page_id long, html string, text int")
     assert {r.page_id: r.text for r in with_main_text(pages).collect()} == {1: want, 2: "", 3: "", 4: "x", 5: "<" * 9999}
     assert main_text("<div><p>The rest of it is in the text below.</p><ul><li>one</li></ul></div>") == "The rest of it is in the text below.\none"
+
+
+def test_wrappers_around_the_article_do_not_hide_it():
+    story = "The river is long and the town is on it, as it was in the days of old. " * 3
+    text = story.strip()
+    notice = "<div class=cookie>We use cookies to make the site better for you.</div>"
+    comments = f"<div id=comments><article><p>I was in the town. {story * 5}</p></article></div>"
+    assert main_text(f'{notice}<div class="content with-sidebar"><article><p>{story}</article></div>{comments}') == text
+    assert main_text('<div class="with-sidebar"><main><p>Short.</p></main></div><footer>me</footer>') == "Short."
+    page = f"<nav><a>one</a></nav><h1>Title</h1><p>{story}</p>{notice}{comments}<footer>All of it is by the town.</footer>"
+    assert main_text(f"<body><form id=aspnetForm>{page}</form>") == f"Title\n{text}"
+    assert main_text(f'<div class="post comments-open"><p>{story}</p></div>') == text
+    assert main_text("<form><nav><a>one</a></nav><p>" + "河流很长，小镇就在河边。" * 9 + "</p></form>").startswith("河流")
+    assert main_text("<form><table><td>one<td>two</table></form>") == "one\ntwo"
+    # Parts that only hold other articles, and hidden ones, stay out.
+    assert main_text(f"<p>{story}</p><aside><article>The other story is in the town too.</article></aside>{comments}") == text
+    assert main_text(f"<div hidden><article>{story}</article></div>") == ""
