@@ -25,8 +25,18 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     rest = F.when(F.instr(url, "://") > 0, F.substring(url, F.instr(url, "://") + 3, F.length(url)))
     host = F.regexp_extract(rest, r"(?s)^([^/?#]*)", 1)
     path = F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1)
-    lower = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.coalesce(lower, F.lit("")), F.coalesce(path, F.lit(""))
+    return F.coalesce(_lower(host), F.lit("")), F.coalesce(path, F.lit(""))
+
+
+def _lower(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def whole_url(url: Column, host: Column) -> Column:
+    """The URL with A-Z lowered in its scheme and host, where case means nothing; empty for a null URL."""
+    at = F.instr(url, "://") + 3
+    parts = F.concat(_lower(F.substring(url, F.lit(1), at - 1)), host, F.substring(url, at + F.length(host), F.length(url)))
+    return F.when(at > 3, parts).otherwise(F.coalesce(url, F.lit("")))
 
 
 def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]) -> Column:
@@ -77,18 +87,17 @@ def judged(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url: st
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score`` to each URL.
 
     A rule that fits decides.  Other URLs get the verdict of two character
-    models, learned from the URLs that rules accept and reject: ``score`` is the
-    mean log ratio of their characters' probabilities, and the threshold lies
-    where the two kinds are best told apart.  Without URLs of both kinds
+    models, learned from the URLs that rules accept and reject, query string and
+    all: ``score`` is the mean log ratio of their characters' probabilities, and
+    the threshold lies where the two kinds are best told apart.  Without URLs of both kinds
     there is nothing to learn, and what no rule rejects is allowed.  Input
     columns with these names are replaced.
     """
     host, path = host_and_path(F.col(url))
-    out = pages.drop("score").withColumn("host", host).withColumn("path", path)
+    out = pages.drop("score").withColumn("url text", whole_url(F.col(url), host)).withColumn("host", host).withColumn("path", path)
     out = out.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = F.coalesce(*(F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules))
-    text = F.concat("host", "path")
-    urls = out.select(text.alias("text"), ruled.alias("ruled")).groupBy("text").agg(
+    urls = out.select(F.col("url text").alias("text"), ruled.alias("ruled")).groupBy("text").agg(
         F.count(F.when(F.col("ruled") == "allow", 1)).alias("good"), F.count(F.when(F.col("ruled") == "block", 1)).alias("bad"))
     urls = kept(urls, "urls")
     each = urls.select("text", "good", "bad", F.explode(characters(F.col("text"), ORDER)).alias("gram"))
@@ -99,7 +108,7 @@ def judged(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url: st
         F.avg("ratio").alias("score"), F.first("good").alias("good"), F.first("bad").alias("bad"))
     scores = kept(scores, "url scores")
     least = threshold(scores)
-    out = out.withColumn("url text", text).join(scores.select(F.col("text").alias("url text"), "score"), "url text", "left")
+    out = out.join(scores.select(F.col("text").alias("url text"), "score"), "url text", "left")
     model = F.when(F.col("score") < least, "block").otherwise("allow") if least is not None else F.lit("allow")
     return out.withColumn("verdict", F.coalesce(ruled, model)).drop("url text")
 

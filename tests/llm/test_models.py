@@ -87,6 +87,16 @@ def test_url_rules_decide_and_others_get_a_verdict(spark):
     assert urls.judged(pages.limit(0)).count() == 0
 
 
+def test_query_and_fragment_count_for_urls_without_a_rule(spark):
+    made = [f"http://{host}/a{i % 3}{mark}{word}={i}" for i in range(40) for mark in "?#"
+            for host, word in (("x.org", "lesson"), ("n.com/de", "casino"))]
+    asked = ["http://y.net/a?lesson=7", "http://y.net/a?casino=7", "http://y.net/a#lesson=7", "http://y.net/a#casino=7", "HTTP://Y.net/a?casino=7"]
+    pages = spark.createDataFrame([(u,) for u in made + asked], "url string")
+    rows = {r.url: r for r in urls.judged(pages).collect()}
+    assert rows[asked[0]].score > rows[asked[1]].score and rows[asked[2]].score > rows[asked[3]].score
+    assert rows[asked[1]].score == rows[asked[4]].score and {(rows[u].host, rows[u].path) for u in asked} == {("y.net", "/a")}
+
+
 PAGE = """<html><head><title>t</title><script>if (a<b) "</p>"</script></head><body><header><a href=/>Site</a></header>
 <nav><ul><li><a>one</a></li></ul></nav><article><h1>A &amp; B</h1><p>The first <b>bo</b>ld   words of the text are here.<p>Ok.</p>
 <div class="ad">Buy the best of the best things for you and me</div></article><aside>More of the same and of other things</aside>
