@@ -40,10 +40,9 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: s
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each text."""
-    tokens = bpe.encode(bpe.load(spark, bpe.default_path()), F.col("text"))
-    out = docs.select("doc_id", "lang", "source", tokens.alias("tokens"))
-    return out.withColumn("n_tokens", F.size("tokens").cast("bigint"))
+    """Token ids of each text, and the text that they decode to."""
+    coded = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), bpe.default_path())
+    return coded.drop("text").withColumn("n_tokens", F.size("tokens").cast("bigint"))
 
 
 STAGES = [

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -15,3 +17,5 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert before > docs.count() > before // 2
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert tokens.count() == docs.count() and tokens.where("n_tokens > 0").count() > before // 2
+    row = corpus_pipeline.to_tokens(spark, docs.limit(1).withColumn("text", F.lit("A river")), folder).first()
+    assert row.n_tokens == len(row.tokens) and row.decoded == "a</w> river</w>"
