@@ -19,12 +19,37 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return drawn.where("`stage result`.kept").select(*docs.columns)
 
 
+def small(ids: DataFrame) -> DataFrame:
+    """Have ids broadcast if they are few."""
+    return ids if rows_at_least(ids, jaccard.MOST_BROADCAST) else F.broadcast(ids)
+
+
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """Leave one row of each id: the one with the longest text, of equally long ones the greatest.
+
+    Rows without an id all stay.
+    """
+    counts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+    repeated = kept(counts.where("n > 1").select("doc_id"), "repeated ids")
+    if repeated.isEmpty():
+        return docs
+    repeated = small(repeated)
+    rows = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.max(F.struct(F.length("text").alias("length"), F.struct(*docs.columns).alias("row"))).alias("longest"))
+    rows = kept(rows.select("longest.row.*"), "repeated rows")
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(rows)
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies, leave the document with the smallest id."""
+    """Of each group of near copies, leave the document with the smallest id.
+
+    Rows with the same id count as one document, of which the row with the
+    longest text stays.
+    """
+    docs = one_row_each(docs)
     groups = jaccard.similar_groups(docs)
     others = kept(groups.where("component_id != doc_id").select("doc_id"), "near copies")
-    few = not rows_at_least(others, jaccard.MOST_BROADCAST)
-    return docs.join(F.broadcast(others) if few else others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(small(others), "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
