@@ -1,13 +1,14 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive estimation.
 
-The model predicts a symbol from the two before it.  Symbols are the most
+The model predicts a symbol from the two words before it.  Symbols are the most
 frequent words, the end of a text, and classes of all other words by their
-endings.  A word of a class shares the class's probability by its count in the
-corpus, so every word has one, and all probabilities sum to one.
+endings.  Within a class the model predicts the word, too, if it has a vector;
+the number of such words grows with the corpus.  Rarer words share what is left
+of their class by their counts.  So every word has a probability, and all
+probabilities sum to one.
 
-With an additive context, ``exp(score)`` is a product of two tables, and one
-matrix product gives the normaliser of every possible context.  So scores are
-true probabilities, not the unnormalised ones that the training rests on.
+The normalisers are computed for the contexts that occur.  So scores are true
+probabilities, not the unnormalised ones that the training rests on.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from stratus.llm.tables import kept, summed
 from stratus.llm.words import WHITE, Words, mix, slices, split
 
 SYMBOLS = 2048
+GROWTH = 4  # words with vectors within the classes, as a multiple of the square root of the corpus's tokens
+SEEN = 10  # times such a word must have occurred
+CONTEXTS = 128  # contexts whose normalisers are computed at a time
 ENDINGS = 64  # classes for each kind of trailing punctuation
 PUNCTUATION = b".,"  # the kinds; a third is anything else but letters, a fourth is none
 SIZE = 24  # length of the vectors
@@ -72,7 +76,10 @@ class Model:
     near: np.ndarray  # vectors of the word before, of the one before that, and of the predicted one
     far: np.ndarray
     target: np.ndarray
-    noise: np.ndarray  # probability of each symbol in the corpus
+    noise: np.ndarray  # probability of each symbol in the corpus, and of each further word among these
+    more: np.ndarray  # sorted hashes of the words with vectors within the classes
+    more_class: np.ndarray
+    more_mass: np.ndarray  # log10 of these words' counts plus one, by class
     past: dict[str, np.ndarray] = field(default_factory=dict)  # squared changes so far, by table
 
     def symbols(self, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -80,9 +87,21 @@ class Model:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at, len(self.words) + np.maximum(classes, 0))
 
+    @property
+    def top(self) -> int:
+        """The number of symbols; words within the classes have the numbers from there on."""
+        return len(self.bias) - len(self.more)
+
+    def rows(self, hashes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The place of each token's own vectors: those of its symbol, if the word has none."""
+        if not len(self.more):
+            return symbols
+        at = np.minimum(np.searchsorted(self.more, hashes), len(self.more) - 1)
+        return np.where(self.more[at] == hashes, self.top + at, symbols)
+
     def contexts(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last and the last but one symbol before each."""
-        begin = len(self.bias) - 1
+        """The last and the last but one symbol or word before each."""
+        begin = self.top - 1
         near = np.append(begin, symbols[:-1])
         near[bounds[:-1]] = begin
         far = np.append(begin, near[:-1])
@@ -90,13 +109,19 @@ class Model:
         return near, far
 
     def train(self, near: np.ndarray, far: np.ndarray, symbols: np.ndarray, rate: float, seed: int) -> None:
-        """One pass of noise-contrastive estimation; noise words are shared by a batch."""
+        """One pass of noise-contrastive estimation; noise words are shared by a batch.
+
+        ``symbols`` are either symbols or words within the classes, not both.
+        """
+        if not len(symbols):
+            return
         rng = np.random.default_rng(seed)
-        edges = np.cumsum(self.noise)
+        first = self.top if symbols[0] >= self.top else 0
+        edges = np.cumsum(self.noise[first:] if first else self.noise[:self.top])
         log_noise = np.log(NOISE * self.noise).astype(np.float32)
         for at in range(0, len(symbols), BATCH):
             a, b, w = near[at:at + BATCH], far[at:at + BATCH], symbols[at:at + BATCH]
-            other = np.minimum(np.searchsorted(edges, rng.random(NOISE) * edges[-1]), len(edges) - 1)
+            other = first + np.minimum(np.searchsorted(edges, rng.random(NOISE) * edges[-1]), len(edges) - 1)
             query = self.near[a] + self.far[b]
             true = np.einsum("ij,ij->i", query, self.target[w]) + self.bias[w] - log_noise[w]
             false = query @ self.target[other].T + (self.bias - log_noise)[other]
@@ -111,7 +136,7 @@ class Model:
     def _step(self, name: str, rows: np.ndarray, by: np.ndarray, rate: float) -> None:
         """Add up the changes of each row and move it against the size of its changes so far (Adagrad)."""
         table, past = getattr(self, name), self.past.setdefault(name, np.full(getattr(self, name).shape, 1, np.float32))
-        order = np.argsort(rows.astype(np.int16), kind="stable")
+        order = np.argsort(rows.astype(np.int16 if len(table) < 1 << 15 else np.int32), kind="stable")
         rows = rows[order]
         first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
         change = np.add.reduceat(by[order], first, axis=0)
@@ -127,24 +152,70 @@ class Model:
         self.near, self.far, self.target, self.bias = (
             x.astype(np.float32).reshape(-1, SIZE) if k < 3 else x.astype(np.float32) for k, x in enumerate(np.split(values, sizes)))
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log scores by each context word, and the log normaliser of every context."""
-        one = self.near @ self.target.T + self.bias
-        two = self.far @ self.target.T
-        one[:, -1] = -np.inf  # the begin of a text is never predicted
-        high, wide = one.max(1, keepdims=True), two.max(1, keepdims=True)
-        total = np.log(np.exp(one - high) @ np.exp(two - wide).T) + high + wide.T
-        return one, two, total
-
-
-def fresh_model(words: np.ndarray, word_counts: np.ndarray, class_counts: np.ndarray, class_kinds: np.ndarray) -> Model:
-    """A model that predicts each symbol by its share of the corpus."""
+    def log_scores(self, symbols: np.ndarray, rows: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        """Log probability of each token's symbol, and of its word if that has a vector within the class."""
+        contexts, first, which = np.unique(near * len(self.bias) + far, return_index=True, return_inverse=True)
+        query = self.near[near[first]] + self.far[far[first]]
+        normal = self._symbol_normalisers(near[first], far[first])
+        out = np.einsum("ij,ij->i", query[which], self.target[symbols]) + self.bias[symbols] - normal[which]
+        inner = np.flatnonzero(rows >= self.top)
+        inner = inner[np.argsort(symbols[inner], kind="stable")]
+        for own in np.split(inner, np.flatnonzero(np.diff(symbols[inner])) + 1) if len(inner) else []:
+            kind = symbols[own[0]] - len(self.words)
+            members = self.top + np.flatnonzero(self.more_class == kind)
+            among, at = np.unique(which[own], return_inverse=True)
+            scores = np.einsum("ij,ij->i", query[which[own]], self.target[rows[own]]) + self.bias[rows[own]]
+            share = (self.more_mass[kind] - self.class_mass[kind]) * np.log(10)
+            out[own] += scores - self._normalisers(query[among], members)[at] + share
+        return out
+
+    def _symbol_normalisers(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        """For each context, the log of the summed exponentials of its scores with all symbols.
+
+        With an additive context these are products of one factor for each of its words.
+        """
+        target, bias = self.target[:self.top - 1].T, self.bias[:self.top - 1]  # the begin of a text is never predicted
+        factors, highs, places = [], [], []
+        for table, words, plus in ((self.near, near, bias), (self.far, far, np.float32(0))):
+            words, at = np.unique(words, return_inverse=True)
+            scores = table[words] @ target
+            scores += plus
+            high = scores.max(1, keepdims=True)
+            scores -= high
+            factors.append(np.exp(scores, out=scores))
+            highs.append(high[at, 0])
+            places.append(at)
+        total = np.empty(len(near), np.float32)
+        for i in range(0, len(near), CONTEXTS):
+            one, two = (x[at[i:i + CONTEXTS]] for x, at in zip(factors, places, strict=True))
+            total[i:i + CONTEXTS] = np.einsum("ij,ij->i", one, two)
+        return np.log(total) + highs[0] + highs[1]
+
+    def _normalisers(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For each context, the log of the summed exponentials of its scores with some words."""
+        target, bias = np.ascontiguousarray(self.target[rows].T), self.bias[rows]
+        out = np.empty(len(query), np.float32)
+        for at in range(0, len(query), CONTEXTS):
+            scores = query[at:at + CONTEXTS] @ target
+            scores += bias
+            high = scores.max(1, keepdims=True)
+            scores -= high
+            out[at:at + CONTEXTS] = np.log(np.exp(scores, out=scores).sum(1)) + high[:, 0]
+        return out
+
+
+def fresh_model(words: np.ndarray, word_counts: np.ndarray, class_counts: np.ndarray, class_kinds: np.ndarray,
+                more: np.ndarray, more_class: np.ndarray, more_counts: np.ndarray) -> Model:
+    """A model that predicts each symbol, and each word within a class, by its share of the corpus."""
     counts = np.concatenate([word_counts, class_counts, [0]]).astype(float) + 1
     noise = counts / counts.sum()
     noise[-1] = 1e-12
+    noise = np.append(noise, (more_counts + 1.0) / (more_counts + 1.0).sum())
+    more_mass = np.log10(np.maximum(np.bincount(more_class, more_counts + 1.0, _CLASSES), 1))
     rng = np.random.default_rng(7)
-    near, far, target = (rng.normal(0, s, (len(counts), SIZE)).astype(np.float32) for s in (0.02, 0.02, 0.2))
-    return Model(words, np.log10(class_counts + class_kinds + 1.0), np.log(noise).astype(np.float32), near, far, target, noise)
+    near, far, target = (rng.normal(0, s, (len(noise), SIZE)).astype(np.float32) for s in (0.02, 0.02, 0.2))
+    return Model(words, np.log10(class_counts + class_kinds + 1.0), np.log(noise).astype(np.float32), near, far, target, noise,
+                 more, more_class, more_mass)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -187,7 +258,11 @@ def train(texts: DataFrame, model: Model, rounds: int = ROUNDS, rate: float = 0.
                 for part in slices(batch, "text"):
                     hashes, classes, bounds = tokens(part.column("text"))
                     symbols = own.symbols(hashes, classes)
-                    own.train(*own.contexts(symbols, bounds), symbols, rate / (1 + turn), seen)
+                    rows = own.rows(hashes, symbols)
+                    near, far = own.contexts(rows, bounds)
+                    own.train(near, far, symbols, rate / (1 + turn), seen)
+                    inner = rows >= own.top
+                    own.train(near[inner], far[inner], rows[inner], rate / (1 + turn), seen)
                     seen += len(symbols)
             return np.append(own.parameters() * seen, seen) if seen else None
 
@@ -215,8 +290,18 @@ def scored(documents: DataFrame, learn_from, key: str = "doc_id", text: str = "t
     counts = kept(word_counts(taught), "word counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
+    # Counts of the most frequent words go along with the model, as many as fit; rarer words are looked up by a join.
+    steps = counts.groupBy("n").agg(F.count("*").alias("kinds")).orderBy(F.desc("n"))
+    least, room = 1, HEAD
+    for row in steps.toLocalIterator():
+        room -= row["kinds"]
+        if room < 0:
+            least = row["n"] + 1
+            break
+
     # The end of a text always is a symbol.
-    frequent = counts.where("class >= 0").orderBy(F.desc("n"), "hash").limit(SYMBOLS - _CLASSES - 2).collect()
+    ranked = counts.where("class >= 0").orderBy(F.desc("n"), "hash")
+    frequent = ranked.limit(SYMBOLS - _CLASSES - 2).collect()
     ends = counts.where("class < 0").first()
     words = np.array([END.view(np.int64), *(r["hash"] for r in frequent)], np.int64).view(np.uint64)
     order = np.argsort(words)
@@ -226,17 +311,13 @@ def scored(documents: DataFrame, learn_from, key: str = "doc_id", text: str = "t
     class_n, class_kinds = np.zeros(_CLASSES), np.zeros(_CLASSES)
     for row in others.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
         class_n[row["class"]], class_kinds[row["class"]] = row["n"], row["kinds"]
-    model = train(taught, fresh_model(words[order], word_n, class_n, class_kinds))
+    inner = ranked.where(F.col("n") >= max(least, SEEN)).limit(len(frequent) + int(GROWTH * total ** 0.5)).toArrow()[len(frequent):]
+    more = inner["hash"].to_numpy().view(np.uint64)
+    by_hash = np.argsort(more)
+    model = train(taught, fresh_model(words[order], word_n, class_n, class_kinds, more[by_hash],
+                                      inner["class"].to_numpy()[by_hash], inner["n"].to_numpy()[by_hash]))
     model.past = {}
 
-    # Counts of the most frequent words go along with the model, as many as fit; rarer words are looked up by a join.
-    steps = counts.groupBy("n").agg(F.count("*").alias("kinds")).orderBy(F.desc("n"))
-    least, room = 1, HEAD
-    for row in steps.toLocalIterator():
-        room -= row["kinds"]
-        if room < 0:
-            least = row["n"] + 1
-            break
     head = counts.where(F.col("n") >= least).select("hash", "n").toArrow()
     hashes, n = head["hash"].to_numpy().view(np.uint64), head["n"].to_numpy()
     order = np.argsort(hashes)
@@ -244,7 +325,6 @@ def scored(documents: DataFrame, learn_from, key: str = "doc_id", text: str = "t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, times = shared.value
-        near_table, far_table, normal = model.tables()
         known, times = np.append(known, np.uint64(0)), np.append(times, 0)
         for batch in batches:
             for part in slices(batch, "text"):
@@ -254,10 +334,10 @@ def scored(documents: DataFrame, learn_from, key: str = "doc_id", text: str = "t
                 found &= at < len(known) - 1
                 count = np.where(found, times[at], 0)
                 symbols = model.symbols(own, classes)
-                near, far = model.contexts(symbols, bounds)
-                log = (near_table[near, symbols] + far_table[far, symbols] - normal[near, far]).astype(float) / np.log(10)
+                places = model.rows(own, symbols)
+                log = model.log_scores(symbols, places, *model.contexts(places, bounds)).astype(float) / np.log(10)
                 share = np.log10(count + 1)
-                rest = symbols >= len(model.words)
+                rest = (symbols >= len(model.words)) & (places < model.top)
                 log[rest] += share[rest] - model.class_mass[symbols[rest] - len(model.words)]
                 rare = np.append(0, np.cumsum(~found))[bounds]
                 yield pa.record_batch([

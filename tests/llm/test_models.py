@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,31 @@ def test_language_model_counts_and_beats_them(texts):
     assert language_model.scored(docs, F.lit(False)).where("score is null or score > 0").count() == 0
 
 
+def test_words_within_classes_have_contexts_of_their_own():
+    """Made-up words 10 to 13 are of one class; 12 always follows 10, and 13 follows 11."""
+    hashes = np.array([10, 11, 12, 13], np.uint64)
+    class_n, kinds = np.zeros(256), np.zeros(256)
+    class_n[5], kinds[5] = 4000, 5  # a fifth word has no vector
+    model = language_model.fresh_model(np.array([1], np.uint64), np.array([2000]), class_n, kinds, hashes, np.full(4, 5), np.full(4, 900))
+    text = np.tile(np.array([10, 12, 1, 11, 13, 1], np.uint64), 2000)
+    symbols = model.symbols(text, np.where(text == 1, -1, 5))
+    rows, bounds = model.rows(text, symbols), np.arange(0, len(text) + 1, 3)
+    near, far = model.contexts(rows, bounds)
+    for turn in range(30):
+        model.train(near, far, symbols, 0.05, turn)
+        inner = rows >= model.top
+        model.train(near[inner], far[inner], rows[inner], 0.05, turn)
+    after = [np.full(4, model.top + k) for k in (0, 1)]
+    begin = np.full(4, model.top - 1)
+    odds = [np.exp(model.log_scores(np.full(4, 1 + 5), model.top + np.arange(4), a, begin)) for a in after]
+    assert odds[0][2] > 2 * odds[0][3] and odds[1][3] > 2 * odds[1][2]
+    # With the other symbols and the rest of the class, all probabilities sum to one.
+    others = np.delete(np.arange(model.top - 1), 1 + 5)
+    one = np.full(len(others), model.top)
+    rest = np.exp(model.log_scores(np.array([6]), np.array([6]), one[:1], begin[:1]))[0] * (1 - 4 * 901 / 4006)
+    assert np.exp(model.log_scores(others, others, one, begin[:1].repeat(len(one)))).sum() + odds[0].sum() + rest == pytest.approx(1, abs=1e-4)
+
+
 def test_url_rules_decide_and_others_get_a_verdict(spark):
     made = [("https://a.example.org/en/1x?q", "example.org/en/1"), ("HTTP://EXAMPLE.ORG/es/", "example.org/es/"), ("x://b.org/y#z", "org/"),
             ("x://b.org", None), ("http://n.com/de/5", "com/de/"), ("http://n.com/fr/5", "com/fr/"), ("http://n.com/en/5", None),
