@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratus.llm import (bpe, contamination, extraction, jaccard, language_model, resampling, substrings, toxicity, urls,
-                         vectors)
+from stratus.llm import (bpe, contamination, extraction, jaccard, language_model, nearest, resampling, substrings, toxicity,
+                         urls, vectors)
 from stratus.llm.tables import table
 
 
@@ -81,3 +81,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str |
     return tokens.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
                          F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner products for every embedding whose id is divisible by 50."""
+    return nearest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
