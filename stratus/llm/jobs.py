@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratus.llm import (bpe, contamination, extraction, jaccard, language_model, nearest, resampling, substrings, toxicity,
-                         urls, vectors)
+from stratus.llm import (bpe, contamination, extraction, jaccard, language_model, lexical, nearest, resampling, substrings,
+                         toxicity, urls, vectors)
 from stratus.llm.tables import table
 
 
@@ -86,3 +86,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str |
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five embeddings with the largest inner products for every embedding whose id is divisible by 50."""
     return nearest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that best match the words of each benchmark item."""
+    return lexical.ranked(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

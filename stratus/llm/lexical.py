@@ -138,15 +138,13 @@ def ranked(documents: DataFrame, items: DataFrame, k: int = 20, key: str = "doc_
     """
     wanted = items.select(F.col(item_key).alias("id"), F.col(item_text).alias("text")).groupBy("id").agg(F.max("text").alias("text"))
     parts = max(1, -(-(wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART))
-    # Converting items here would depend on their number; their keys keep their type.
     kind = T.StructType([T.StructField("item", items.schema[item_key].dataType), T.StructField("score", T.LongType()),
                          T.StructField("id", T.LongType())])
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     found = []
     for part in range(parts):
-        some = wanted.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toArrow().combine_chunks()
-        own = Items.of(*(pa.concat_arrays(some[c].chunks) if len(some) else pa.array([], some[c].type) for c in ("id", "text")))
-        found.append(search(rows, own, k, kind))
+        some = wanted.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toArrow()
+        found.append(search(rows, Items.of(some["id"].combine_chunks(), some["text"].combine_chunks()), k, kind))
     order = Window.partitionBy("item").orderBy(F.desc("score"), "id")
     found = functools.reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return found.select(F.col("item").alias(item_key), "rank", F.col("id").alias(key), "score")
@@ -155,7 +153,7 @@ def ranked(documents: DataFrame, items: DataFrame, k: int = 20, key: str = "doc_
 def search(rows: DataFrame, items: Items, k: int, kind: T.StructType) -> DataFrame:
     """The best documents for each item by task; the best of all are among them."""
     rows = kept(rows.mapInArrow(functools.partial(bags, items), "id long, n long, bag binary"), "bags of terms")
-    n_all, n_terms = rows.agg(F.count_if("n > 0"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    n_all, n_terms = rows.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(items.terms), np.int64)
