@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratus.llm import (bpe, contamination, extraction, jaccard, language_model, lexical, nearest, resampling, substrings,
-                         toxicity, urls, vectors)
+from stratus.llm import (alignment, bpe, contamination, extraction, jaccard, language_model, lexical, nearest, resampling,
+                         substrings, toxicity, urls, vectors)
 from stratus.llm.tables import table
 
 
@@ -91,3 +93,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty documents that best match the words of each benchmark item."""
     return lexical.ranked(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's tokens by two tokenizers, and count which ids go together.
+
+    The tokenizers are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the
+    given folder, or the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = alignment.aligned(table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                              os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.with_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from stratus.llm.tables import kept
-from stratus.llm.words import NOT_ALPHANUMERIC, Words, slices, split
+from stratus.llm.words import NOT_ALPHANUMERIC, Words, ranges, slices, split
 
 PART = 1 << 20  # bytes of item texts that one pass over the documents searches for
 _CELLS = 1 << 21  # scores and products that a task holds at a time
@@ -86,7 +86,7 @@ def scores(items: Items, weights: np.ndarray, bag: pa.Array, m: np.ndarray) -> I
         end = max(at + 1, int(np.searchsorted(work, work[at] + _CELLS, "right")) - 1)
         own = slice(begins[at], begins[end])
         sizes = many[own]
-        place = np.arange(sizes.sum()) + np.repeat(items.first[term[own]] - np.cumsum(sizes) + sizes, sizes)
+        place = ranges(items.first[term[own]], sizes)
         out = np.zeros(len(items.ids) * (end - at), np.int64)
         np.add.at(out, items.item[place] * (end - at) + np.repeat(row[own] - at, sizes),
                   np.repeat(value[own] * weights[term[own]], sizes) * items.times[place])
@@ -106,7 +106,7 @@ def best(items: Items, weights: np.ndarray, k: int, batches: Iterator[pa.RecordB
                 least = np.maximum(least, np.partition(found, found.shape[1] - k, axis=1)[:, -k])
             item, group = np.nonzero(found >= least[:, None])
             sizes = np.diff(ends)[at + group]
-            place = np.arange(sizes.sum()) + np.repeat(ends[at + group] - np.cumsum(sizes) + sizes, sizes)
+            place = ranges(ends[at + group], sizes)
             new = np.stack([np.repeat(item, sizes), np.repeat(-found[item, group], sizes), ids[place]])
             top = np.concatenate([top, new], axis=1)
             top = top[:, np.lexsort(top[::-1])]

@@ -126,6 +126,11 @@ def whole(words: Words, n: int) -> np.ndarray:
     return np.flatnonzero(left >= n)
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of several ranges, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``most`` bytes of text, or one row."""
     sizes = batch.column(column).cast(pa.large_binary()).fill_null(b"")
