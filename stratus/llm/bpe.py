@@ -10,17 +10,18 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.pandas.functions import arrow_udf
+from pyspark.sql import DataFrame, types as T
 
-from stratus.llm.tables import text_column
+from stratus.llm.words import slices
 
-_CACHED = 400_000  # chunks of text whose ids a task remembers
+_REMEMBERED = 32 << 20  # bytes of chunks and their ids that a task remembers, about
+_EACH = 250  # bytes that a chunk takes besides its characters and ids
 # ASCII separators that Python's split() takes for white space and the tokenizer doesn't.
 _NOT_WHITE = regex.compile("[\x1c-\x1f]")
 _WHITE = regex.compile("[\x09-\x0d\x20\x85\xa0  -     　]+")
@@ -46,7 +47,6 @@ class Vocabulary:
     merged: np.ndarray
     in_order: bool  # each symbol has one origin, before all merges that use it
     names: list[str]
-    encoder: Encoder | None = None
 
     @classmethod
     def parse(cls, text: str) -> Vocabulary:
@@ -128,6 +128,7 @@ class Encoder:
     known: dict[str, int] = field(default_factory=dict)
     ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
     offsets: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    held: int = 0  # bytes
 
     def __post_init__(self) -> None:
         self.words = regex.compile(self.own.pattern)
@@ -162,14 +163,15 @@ class Encoder:
         symbols, word = merge(symbols, np.repeat(np.arange(len(pieces)), sizes), self.own)
         counts = np.bincount(np.array(owner, np.int64)[word], minlength=len(new)) if len(word) else np.zeros(len(new), np.int64)
         self.known.update(zip(new, range(len(self.offsets) - 1, len(self.offsets) - 1 + len(new)), strict=True))
+        self.held += sum(map(len, new)) + 4 * len(symbols) + _EACH * len(new)
         self.ids = np.concatenate([self.ids, symbols.astype(np.int32)])
         self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(counts)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text; a null text has none."""
         chunks = [self.chunks(t) if t else [] for t in texts.to_pylist()]
-        if len(self.known) > _CACHED:
-            self.known, self.ids, self.offsets = {}, self.ids[:0], self.offsets[:1]
+        if self.held > _REMEMBERED:
+            self.known, self.ids, self.offsets, self.held = {}, np.empty(0, np.int32), np.zeros(1, np.int64), 0
         if new := list(dict.fromkeys(c for own in chunks for c in own if c not in self.known)):
             self.learn(new)
         at = np.array([self.known[c] for own in chunks for c in own], np.int64)
@@ -185,32 +187,30 @@ def default_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def load(spark: SparkSession, path: str):
-    """Read a tokenizer file on the driver and share its tables with all tasks."""
-    with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(Vocabulary.parse(file.read()))
-
-
-def encode(vocabulary, text: Column) -> Column:
-    """Token ids of a text column as an array; empty for null and empty texts."""
-    def ids(texts: pa.Array) -> pa.Array:
-        own = vocabulary.value
-        own.encoder = own.encoder or Encoder(own)  # stays with the worker from task to task
-        return own.encoder.encode(texts)
-
-    return text_column(ids, "array<int>", text)
-
-
-def decode(vocabulary, ids: Column) -> Column:
-    """Text of a column of token ids: the tokens' names, word ends included, joined by spaces."""
-    def texts(rows: pa.Array) -> pa.Array:
-        names = vocabulary.value.names
-        return pa.array([" ".join([names[i] for i in row.values.to_numpy()]) if row.is_valid else None for row in rows], pa.string())
-
-    return arrow_udf(texts, "string").asNondeterministic()(ids)
+def names_of(own: Vocabulary, ids: pa.Array) -> pa.Array:
+    """Text of lists of token ids: the tokens' names, word ends included, joined by spaces."""
+    ends, names = ids.offsets.to_pylist(), [own.names[i] for i in ids.values.to_pylist()]
+    return pa.array([" ".join(names[start:end]) for start, end in zip(ends, ends[1:], strict=False)], pa.string())
 
 
 def round_trip(documents: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
-    """Add the column ``tokens`` (ids of the whole text) and ``decoded`` (the text that they decode to)."""
-    vocabulary = load(documents.sparkSession, vocabulary_path)
-    return documents.withColumn("tokens", encode(vocabulary, F.col(text))).withColumn("decoded", decode(vocabulary, F.col("tokens")))
+    """Add the columns ``tokens`` (ids of the whole text) and ``decoded`` (the text that they decode to).
+
+    Null and empty texts have no tokens and decode to an empty text.  Columns
+    that have these names already are replaced; all others stay as they are.
+    The vocabulary file is read on the driver.
+    """
+    with open(vocabulary_path, encoding="utf-8") as file:
+        spec = file.read()
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Vocabulary.parse(spec)
+        encoder = Encoder(own)  # and what it remembers goes when the task ends
+        for batch in batches:
+            for part in slices(batch, text):
+                ids = encoder.encode(part[text])
+                yield pa.record_batch([*part.columns, ids, names_of(own, ids)], [*part.schema.names, "tokens", "decoded"])
+
+    rows = documents.drop(*({"tokens", "decoded"} - {text}))
+    kind = T.StructType([*rows.schema, T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    return rows.mapInArrow(code, kind)
