@@ -11,6 +11,8 @@ top-k and a merge, not a full sort.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +118,35 @@ def rainfall_by_city(streaks: DataFrame, seasons: list[str] | None = None) -> Da
         F.when(F.col("_grand") != 0, F.col("total_precipitation") / F.col("_grand")).alias("share"))
 
 
+def _long(chart: str, rows: DataFrame, category: str | None = None) -> DataFrame:
+    """A chart's rows with one row per measure: its keys side by side, null where it has none."""
+    keys = {"city": "string", "year": "int", "season": "string"}
+    measures = [c for c in rows.columns if c not in (*keys, category)]
+    values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
+    held = [(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in keys.items()]
+    named = (F.col(category) if category else F.lit(None)).cast("string").alias("category")
+    return rows.select(F.lit(chart).alias("chart"), *held, named, F.inline(values))
+
+
+def filtered_dashboard(trend: DataFrame, streaks: DataFrame, anomalies: DataFrame, comfort: DataFrame,
+                       cities: list[str] | None, seasons: list[str] | None) -> DataFrame:
+    """All six charts as one long table, each under the filters that it has on the dashboard.
+
+    The temperature trend and the streaks obey both filters, comfort and
+    anomalies by season only the cities, rainfall and mean anomaly days only
+    the seasons.
+    """
+    charts = [
+        _long("annual_temperature_trend", annual_temperature_trend(filter_mart(trend, cities, seasons))),
+        _long("annual_streaks", annual_streaks(filter_mart(streaks, cities, seasons))),
+        _long("seasonal_comfort", seasonal_comfort(filter_mart(comfort, cities)), "wind_strength"),
+        _long("anomalies_by_season", anomalies_by_season(filter_mart(anomalies, cities)), "kind"),
+        _long("rainfall_by_city", rainfall_by_city(streaks, seasons)),
+        _long("mean_anomaly_days_by_city", mean_anomaly_days_by_city(filter_mart(anomalies, seasons=seasons))),
+    ]
+    return reduce(DataFrame.unionByName, charts)
+
+
 def wettest_city(streaks: DataFrame) -> DataFrame:
     return (streaks.groupBy("city").agg(exact_sum("precipitation_sum").alias("total_precipitation"))
             .orderBy(F.col("total_precipitation").desc_nulls_last(), "city").limit(1))

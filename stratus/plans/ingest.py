@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import refresh
+from stratus.operators import coverage, refresh
 from stratus.session import new_work_dir
 from stratus.sources import locations as loc
 from stratus.sources import payloads
@@ -119,3 +119,8 @@ def revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     winners, _ = refresh.choose_winners(fetches)
     new_rows = refresh.winning_rows(fetches, winners)
     return refresh.revised_readings(read_table(spark, data_dir, "observations"), new_rows)
+
+
+def station_coverage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose latest response leaves more than three of the last thirty days uncovered."""
+    return coverage.station_coverage_alerts(read_table(spark, data_dir, "fetches"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import anomalies, comfort, monthly, streaks, trends
+from stratus.operators import anomalies, city_series, comfort, events, monthly, streaks, trends
 from stratus.operators.features import weather_features as _features
 from stratus.session import new_work_dir
 from stratus.sources.tables import VersionedTable, read_table
@@ -47,12 +47,31 @@ def city_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five extreme-weather tests per feature row against its city's thresholds."""
-    return anomalies.daily_anomaly_flags(features_from(spark, data_dir))
+    features = features_from(spark, data_dir)
+    return anomalies.daily_anomaly_flags(features, written_thresholds(spark, features))
+
+
+def written_thresholds(spark: SparkSession, features: DataFrame) -> DataFrame:
+    """City thresholds, written and read back.
+
+    As a table they have a known size: unless there are very many cities,
+    Spark sends them to the days instead of shuffling the days.
+    """
+    path = f"{new_work_dir(spark, 'thresholds')}/city_thresholds"
+    anomalies.city_thresholds(features).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def extreme_weather_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of extreme weather per city and kind, with their length and peak."""
+    features = features_from(spark, data_dir)
+    return events.extreme_weather_events(features, written_thresholds(spark, features))
 
 
 def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly anomaly mart: days per test, days with any anomaly, exact share."""
-    return anomalies.monthly_anomalies(features_from(spark, data_dir))
+    features = features_from(spark, data_dir)
+    return anomalies.monthly_anomalies(features, written_thresholds(spark, features))
 
 
 def monthly_anomalies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +96,11 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_trend(features_from(spark, data_dir))
 
 
+def city_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One averaged daily series per city, from all its stations and spellings."""
+    return city_series.city_daily_series(read_table(spark, data_dir, "observations"))
+
+
 def wind_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind strength band and comfort category per feature row."""
     return comfort.wind_comfort(features_from(spark, data_dir))
@@ -100,7 +124,8 @@ def _as_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame
 
 def monthly_anomalies_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly anomaly mart written as a table under the shared folder."""
-    return _as_table(spark, data_dir, "monthly_anomalies", anomalies.monthly_anomalies)
+    return write_mart(spark, monthly_anomalies(spark, data_dir), "monthly_anomalies",
+                      f"{new_work_dir(spark, 'monthly_anomalies')}/monthly_anomalies")
 
 
 def rain_streaks_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,21 @@ default filter selections are parameters with the values the charts use.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import anomalies, comfort, reports, streaks, trends
+from stratus.operators import anomalies, comfort, departures, reported, reports, streaks, trends
+from stratus.plans import marts
 from stratus.plans.marts import features_from
+from stratus.sources.tables import read_table
 
 # Default dashboard filter selections.
 TREND_FILTER_CITIES = ["Velmora Bay"]
 TREND_FILTER_SEASONS = ["Winter", "Summer"]
 RAINFALL_FILTER_SEASONS = ["Winter"]
+# The moment whose reported figures are compared with today's.
+REPORTED_AT = dt.datetime(2026, 2, 27, 12)
 
 
 def _trend(spark, data_dir):
@@ -110,3 +116,21 @@ def city_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     features = features_from(spark, data_dir)
     flagged = anomalies.flag_days(features, anomalies.city_thresholds(features))
     return reports.city_season_summary(flagged)
+
+
+def filtered_dashboard(spark: SparkSession, data_dir: str, cities=TREND_FILTER_CITIES,
+                       seasons=TREND_FILTER_SEASONS) -> DataFrame:
+    """All six charts for the chosen cities and seasons; each mart is built and written once."""
+    built = [build(spark, data_dir) for build in (
+        marts.monthly_trend_table, marts.rain_streaks_table, marts.monthly_anomalies_table, marts.wind_comfort_table)]
+    return reports.filtered_dashboard(*built, cities, seasons)
+
+
+def monthly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's temperature and rain against the same month of the city's other years."""
+    return departures.monthly_departures(features_from(spark, data_dir))
+
+
+def trend_as_reported(spark: SparkSession, data_dir: str, moment: dt.datetime = REPORTED_AT) -> DataFrame:
+    """The trend as the kept history reported it at ``moment``, beside the current mart."""
+    return reported.trend_as_reported(_trend(spark, data_dir), read_table(spark, data_dir, "trend_history"), moment)

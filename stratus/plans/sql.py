@@ -7,7 +7,8 @@ Each query reads the input tables (``observations`` and so on) and the models
 
 from __future__ import annotations
 
-from stratus.operators import anomalies, forecast, monthly, quality, reports, streaks, trends
+from stratus.operators import (anomalies, city_series, departures, events, forecast, monthly, quality, reported, reports,
+                               streaks, trends)
 
 # Job name -> SQL.
 QUERIES = {
@@ -39,5 +40,9 @@ QUERIES = {
     "history_with_forecast": forecast.HISTORY_WITH_FORECAST_SQL,
     "city_season_summary": reports.CITY_SEASON_SUMMARY_SQL,
     "annual_trend_filtered": reports.ANNUAL_TREND_FILTERED_SQL,
+    "extreme_weather_events": events.EXTREME_WEATHER_EVENTS_SQL,
+    "monthly_departures": departures.MONTHLY_DEPARTURES_SQL,
+    "city_daily_series": city_series.CITY_DAILY_SERIES_SQL,
+    "trend_as_reported": reported.TREND_AS_REPORTED_SQL,
     "rainfall_share_filtered": reports.RAINFALL_SHARE_FILTERED_SQL,
 }

@@ -51,6 +51,31 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
 
 
+def point_table(spark: SparkSession, name: str, folder: str) -> None:
+    """Have catalog table ``name`` (``namespace.name``) show the Parquet files of ``folder``.
+
+    Namespace and table are created on first use.  Later calls change the
+    table's location in one step, so readers see the old rows or the new
+    ones.  A table with other columns is left alone and an error raised.
+    """
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+        return
+    old, new = (table.schema.simpleString() for table in (spark.table(name), spark.read.parquet(folder)))
+    if old != new:
+        raise ValueError(f"{name} has the columns {old}, not {new}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job made itself."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 class VersionedTable:
     """A Parquet table kept as committed versions under one root folder."""
 
@@ -144,13 +169,7 @@ class VersionedTable:
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         location = self.version_path(version)
-        if "." in table_name:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table_name.split('.')[0]}")
-        if self.spark.catalog.tableExists(table_name):
-            self.spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{location}'")
-            self.spark.catalog.refreshTable(table_name)
-        else:
-            self.spark.sql(f"CREATE TABLE {table_name} USING parquet LOCATION '{location}'")
+        point_table(self.spark, table_name, location)
         return location
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
