@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from stratus.plans import forecast, ingest, marts, pipeline, quality, reports, snapshots
+from stratus.plans import daily_runs, forecast, ingest, marts, pipeline, publish, quality, reports, snapshots
 
-MODULES = [marts, reports, quality, ingest, snapshots, forecast, pipeline]
+MODULES = [marts, reports, quality, ingest, snapshots, forecast, pipeline, publish, daily_runs]
 
 
 def jobs() -> dict:
