@@ -12,9 +12,10 @@ like "with-sidebar".  The text inside tells the two apart.
 
 from __future__ import annotations
 
+import bisect
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -52,10 +53,14 @@ cookies discussion disqus footer form gdpr header login masthead menu modal nav
 notices notification pager pagination popup promo promotion recommended related replies reply responses search share
 sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
 """.split())
+# Names that leave no doubt within a line of text, where others may stand for a highlighted word or a link.
+ADVERT_NAMES = frozenset("""
+ad ads adsbox advert advertisement advertising adverts banner promo promotion sponsor sponsored
+""".split())
 # Reader comments are often longer than the article.
 COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply responses".split())
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
 _NAMES = re.compile(r"""(?:^|[\s"'])(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 _PARTS = re.compile(r"[^a-z]+")
 _WORDS = re.compile(r"\w+")
@@ -69,11 +74,16 @@ class Part:
     kind: str  # "hidden", "comments" or "other"
     around: Part | None  # the next marked element outside
     in_article: bool
+    in_line: bool = False  # an inline element whose mark may stand for words of the text around it
     wrapper: bool = False  # the mark doesn't hold for what is inside
 
 
 @dataclass
 class Block:
+    """The text of a line that lies in one marked element, or in none."""
+
+    line: int  # lines end at block-level tags
+    runs: list[tuple[int, str]]  # pieces of text between tags, and their places in the line
     text: str
     linked: int  # characters inside links
     part: Part | None  # the innermost marked element around it
@@ -103,65 +113,103 @@ def _mark(tag: str, attributes: str, in_article: bool) -> str | None:
     return kind
 
 
+def plain(runs: list[str]) -> str:
+    """Text between tags with character references decoded and white space collapsed."""
+    return " ".join(html.unescape("".join(runs)).split())
+
+
+class Open:
+    """The elements around the current place of a page.
+
+    Places of tags are kept by name, so that the depth of a page doesn't slow
+    down finding what an end tag closes.
+    """
+
+    def __init__(self) -> None:
+        self.elements: list[tuple[str, tuple]] = []  # tag, and the state outside
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
+
+    def enter(self, tag: str, outside: tuple) -> None:
+        self.places[tag].append(len(self.elements))
+        if tag in BLOCK_TAGS:
+            self.blocks.append(len(self.elements))
+        self.elements.append((tag, outside))
+
+    def leave(self, tag: str) -> tuple | None:
+        """Close the innermost element with this tag and all inside; returns the state outside, None if nothing closes."""
+        depth = self.places[tag][-1] if self.places[tag] else None
+        # An inline end tag doesn't close blocks.
+        if depth is None or tag not in BLOCK_TAGS | HIDDEN_TAGS and self.blocks and self.blocks[-1] > depth:
+            return None
+        while len(self.elements) > depth:
+            inner, outside = self.elements.pop()
+            self.places[inner].pop()
+            if inner in BLOCK_TAGS:
+                self.blocks.pop()
+        return outside
+
+
 def blocks(page: str) -> tuple[list[Block], list[Part]]:
-    """The page's text by block-level element, white space collapsed, character references decoded; and its marked parts."""
+    """The page's text by line and marked element, and its marked elements.  Takes time in proportion to the page."""
     out: list[Block] = []
     parts: list[Part] = []
-    texts: list[str] = []
-    linked = 0
-    stack: list[tuple[str, bool, Part | None, int]] = []  # tag, hidden, marked part, article
+    runs: list[tuple[Part | None, bool, str]] = []
+    opened, line = Open(), 0
     hidden, inside, article, articles, links = False, None, 0, 0, 0
 
     def close() -> None:
-        nonlocal linked
-        if text := " ".join(html.unescape("".join(texts)).split()):
-            out.append(Block(text, linked, inside, article))
-        texts.clear()
-        linked = 0
-
-    at, end = 0, len(page)
-    while at < end:
-        found = _TAG.search(page, at)
-        start = found.start() if found else end
-        if start > at and not hidden:
-            texts.append(part := page[at:start])
-            linked += len(part) if links else 0
-        if not found:
-            break
+        nonlocal line
+        own: dict[Part | None, list[tuple[int, str]]] = {}
+        linked = Counter()
+        present = {part for part, _, text in runs if text.strip()}
+        for place, (part, link, text) in enumerate(runs):
+            while part and part.in_line and part.around in present:
+                part = part.around
+            own.setdefault(part, []).append((place, text))
+            linked[part] += len(text) if link else 0
+        for part, pieces in own.items():
+            if text := plain([piece for _, piece in pieces]):
+                out.append(Block(line, pieces, text, linked[part], part, article))
+        runs.clear()
+        line += 1
+
+    at, end = 0, page.rfind(">") + 1  # no tag ends after it
+    while found := _TAG.search(page, at, end):
+        if found.start() > at and not hidden:
+            runs.append((inside, links > 0, page[at:found.start()]))
         at = found.end()
         slash, tag, attributes = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
         if tag is None:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                at = len(page)  # the comment never ends
             continue
         tag = tag.lower()
         if tag == "br":
-            texts.append(" ")
+            runs.append((inside, False, " "))
             continue
         if tag in BLOCK_TAGS:
             close()
         if slash:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is None:
-                continue
-            if tag not in BLOCK_TAGS and tag not in HIDDEN_TAGS and any(t in BLOCK_TAGS for t, *_ in stack[depth:]):
-                continue  # an inline end tag doesn't close blocks
-            _, hidden, inside, article = stack[depth]
-            del stack[depth:]
-            links = sum(t == "a" for t, *_ in stack)
+            hidden, inside, article, links = opened.leave(tag) or (hidden, inside, article, links)
         elif tag not in VOID_TAGS:
-            if tag == "p" and stack and stack[-1][0] == "p":
-                _, hidden, inside, article = stack.pop()
-            stack.append((tag, hidden, inside, article))
+            if tag == "p" and opened.elements and opened.elements[-1][0] == "p":
+                hidden, inside, article, links = opened.leave("p")
+            opened.enter(tag, (hidden, inside, article, links))
             hidden = hidden or tag in HIDDEN_TAGS or tag in RAW_TAGS
             if tag in ("article", "main") and not article:
                 articles += 1
                 article = articles
             if kind := _mark(tag, attributes, article > 0):
-                inside = Part(kind, inside, article > 0)
+                sure = kind == "hidden" or tag in OTHER_TAGS or ADVERT_NAMES.intersection(_PARTS.split(attributes.lower()))
+                inside = Part(kind, inside, article > 0, tag not in BLOCK_TAGS and not sure)
                 parts.append(inside)
             links += tag == "a"
             if tag in RAW_TAGS:
                 stop = re.compile(f"</{tag}", re.I).search(page, at)
-                at = stop.start() if stop else end
+                at = stop.start() if stop else len(page)
+    if at < len(page) and not hidden:
+        runs.append((inside, links > 0, page[at:].partition("<!--")[0]))
     close()
     return out, parts
 
@@ -227,17 +275,20 @@ def main_text(page: str | None) -> str:
                                    for b, (label, n) in zip(own, dense, strict=True)])
     has_article = any(b.article and not b.other for b in own)
     labels = [False if b.other or has_article and not b.article else label for b, (label, _) in zip(own, dense, strict=True)]
-    decided = [i for i, label in enumerate(labels) if label is not None]
-    out = []
+    # Menus and the like, known by their tags, say nothing about the text between them.
+    decided = defaultdict(list)
+    for i, (block, label) in enumerate(zip(own, labels, strict=True)):
+        if label is not None and not block.other:
+            decided[block.article].append(i)
+    lines = defaultdict(list)
     for i, (block, label) in enumerate(zip(own, labels, strict=True)):
         if label is None:
-            # Menus and the like, known by their tags, say nothing about the text between them.
-            near = [j for j in decided if not own[j].other and own[j].article == block.article]
-            least = min((abs(i - j) for j in near), default=0)
-            label = any(labels[j] for j in near if abs(i - j) == least) if near else True
+            place = bisect.bisect(decided[block.article], i)
+            near = decided[block.article][max(place - 1, 0):place + 1]  # the next one on each side
+            label = not near or any(labels[j] for j in near if abs(i - j) == min(abs(i - k) for k in near))
         if label:
-            out.append(block.text)
-    return "\n".join(out)
+            lines[block.line] += block.runs
+    return "\n".join(plain([text for _, text in sorted(runs)]) for runs in lines.values())
 
 
 def with_main_text(pages: DataFrame, name: str = "text", page: str = "html") -> DataFrame:
