@@ -12,13 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.plans.pipeline import gated_refresh_to
+from stratus.plans.pipeline import RUN_TIME, gated_refresh_to
 from stratus.session import new_work_dir
 from stratus.sources.payloads import checked_run, unnest
 from stratus.sources.tables import point_table, read_table, remove_folder
 
-RUN_TIME = dt.time(2, 45)
-
 
 def run_days(spark: SparkSession, fetches: DataFrame, trend_history: DataFrame, root: str, keep: int = 3,
              table: str = "raw.observations") -> DataFrame:
