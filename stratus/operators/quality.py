@@ -56,33 +56,23 @@ CHECK_SUITE = {
 def run_checks(model: str, df: DataFrame, spec: dict) -> DataFrame:
     """Report rows (model, check, columns, failures, passed) for one model.
 
-    One pass over the model: rows are grouped by the unique key (with a
-    map-side partial aggregate) while the NULL and accepted-value failures
-    are counted per key; a second, small aggregate adds them up and counts
-    the keys held by more than one row.
+    NULLs and values are counted in one aggregate without keys, of which each
+    task sends one row.  Only the unique key's columns are shuffled.
     """
-    measures = []
-    for c in spec.get("not_null", []):
-        measures.append(("not_null", c, F.count_if(F.col(c).isNull())))
-    for c, values in spec.get("accepted_values", {}).items():
-        measures.append(("accepted_values", c,
-                         F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(list(values)))))
-    keys = spec.get("unique") or []
-    per_key = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[m.alias(f"_{i}") for i, (_, _, m) in enumerate(measures)])
-    totals = per_key.agg(
-        F.count_if(F.col("_rows") > 1).alias("_repeated"),
-        *[F.coalesce(F.sum(f"_{i}"), F.lit(0)).alias(f"_{i}") for i in range(len(measures))])
-    entries = [F.struct(F.lit(check).alias("check"), F.lit(c).alias("columns"),
-                        F.col(f"_{i}").cast("long").alias("failures"))
-               for i, (check, c, _) in enumerate(measures)]
-    if keys:
-        entries.append(F.struct(F.lit("unique").alias("check"), F.lit(",".join(keys)).alias("columns"),
-                                F.col("_repeated").cast("long").alias("failures")))
-    report = totals.select(F.inline(F.array(*entries)))
-    return report.select(F.lit(model).alias("model"), "check", "columns", "failures",
-                         (F.col("failures") == 0).alias("passed"))
+    entries = [("not_null", c, F.count_if(F.col(c).isNull())) for c in spec.get("not_null", [])]
+    entries += [("accepted_values", c, F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(list(values))))
+                for c, values in spec.get("accepted_values", {}).items()]
+    reports = []
+    if entries:
+        totals = df.agg(*[failures.alias(f"_{i}") for i, (_, _, failures) in enumerate(entries)])
+        reports.append(totals.select(F.inline(F.array(*[
+            F.struct(F.lit(check).alias("check"), F.lit(c).alias("columns"), F.col(f"_{i}").alias("failures"))
+            for i, (check, c, _) in enumerate(entries)]))))
+    if keys := spec.get("unique"):
+        repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.count_if(F.col("_rows") > 1).alias("failures"))
+        reports.append(repeated.select(F.lit("unique").alias("check"), F.lit(",".join(keys)).alias("columns"), "failures"))
+    return reduce(DataFrame.unionByName, reports).select(
+        F.lit(model).alias("model"), "check", "columns", "failures", (F.col("failures") == 0).alias("passed"))
 
 
 def check_suite(models: dict[str, DataFrame], suite: dict | None = None) -> DataFrame:

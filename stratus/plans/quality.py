@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import anomalies, comfort, quality, streaks, trends
-from stratus.plans.marts import features_from
+from stratus.operators import quality
+from stratus.plans import marts
 from stratus.sources.tables import read_table
 
 
-def build_models(features: DataFrame) -> dict[str, DataFrame]:
-    """The base model and the four marts built on it, as lazy DataFrames."""
-    return {
-        "weather_features": features,
-        "monthly_anomalies": anomalies.monthly_anomalies(features),
-        "rain_streaks": streaks.rain_streaks(features),
-        "monthly_trend": trends.monthly_trend(features),
-        "wind_comfort": comfort.wind_comfort(features),
-    }
-
-
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 57 declared checks over the five models built from the raw table."""
-    return quality.check_suite(build_models(features_from(spark, data_dir)))
+    """All 57 declared checks over the five models built from the raw table.
+
+    Marts that aggregate are written first, side by side, as the checks read
+    each of them twice.  The others are mere projections of the raw table.
+    """
+    builders = {"monthly_anomalies": marts.monthly_anomalies_table, "rain_streaks": marts.rain_streaks_table,
+                "monthly_trend": marts.monthly_trend_table}
+    with ThreadPoolExecutor(len(builders)) as pool:
+        written = dict(zip(builders, pool.map(lambda build: build(spark, data_dir), builders.values()), strict=True))
+    return quality.check_suite({"weather_features": marts.features_from(spark, data_dir), **written,
+                                "wind_comfort": marts.wind_comfort(spark, data_dir)})
 
 
 def raw_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
