@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, functions as F
 from stratus.llm.tables import kept, summed
 from stratus.llm.words import WHITE, Words, mix, slices, split
 
-SYMBOLS = 2048
-GROWTH = 4  # words with vectors within the classes, as a multiple of the square root of the corpus's tokens
+SYMBOLS = 512
+WITHIN = 1536  # words with vectors within the classes, whatever the size of the corpus
+GROWTH = 4  # and further ones, as a multiple of the square root of the corpus's tokens
+LEARNERS = 700  # one learning task for as many units of that root
 SEEN = 10  # times such a word must have occurred
 CONTEXTS = 128  # contexts whose normalisers are computed at a time
 ENDINGS = 64  # classes for each kind of trailing punctuation
@@ -135,14 +137,19 @@ class Model:
 
     def _step(self, name: str, rows: np.ndarray, by: np.ndarray, rate: float) -> None:
         """Add up the changes of each row and move it against the size of its changes so far (Adagrad)."""
-        table, past = getattr(self, name), self.past.setdefault(name, np.full(getattr(self, name).shape, 1, np.float32))
+        table = getattr(self, name)
+        if name not in self.past:
+            self.past[name] = np.ones(table.shape, np.float32)
         order = np.argsort(rows.astype(np.int16 if len(table) < 1 << 15 else np.int32), kind="stable")
         rows = rows[order]
         first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
         change = np.add.reduceat(by[order], first, axis=0)
         rows = rows[first]
-        past[rows] += change * change
-        table[rows] += np.float32(rate) * change / np.sqrt(past[rows])
+        past = self.past[name][rows] + change * change
+        self.past[name][rows] = past
+        change *= np.float32(rate)
+        change /= np.sqrt(past, out=past)
+        table[rows] += change
 
     def parameters(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in (self.near, self.far, self.target, self.bias)])
@@ -242,11 +249,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("hash").agg(F.first("class").alias("class"), F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, model: Model, rounds: int = ROUNDS, rate: float = 0.05) -> Model:
+def train(texts: DataFrame, model: Model, tasks: int, rounds: int = ROUNDS, rate: float = 0.05) -> Model:
     """Train on every text once.
 
-    In each round every task trains on its share of the texts, and the tasks'
-    parameters are averaged by the number of their tokens.
+    In each round up to ``tasks`` tasks train on their share of the texts, and
+    their parameters are averaged by the number of their tokens.
     """
     for turn in range(rounds):
         shared = texts.sparkSession.sparkContext.broadcast(model)
@@ -267,7 +274,7 @@ def train(texts: DataFrame, model: Model, rounds: int = ROUNDS, rate: float = 0.
             return np.append(own.parameters() * seen, seen) if seen else None
 
         share = texts.where(F.pmod(F.xxhash64("id"), F.lit(rounds)) == turn).select("text")
-        total = summed(share, learn)
+        total = summed(share.coalesce(tasks), learn, kind=np.float32)
         if total is not None:
             model.set_parameters(total[:-1] / total[-1])
     return model
@@ -311,11 +318,13 @@ def scored(documents: DataFrame, learn_from, key: str = "doc_id", text: str = "t
     class_n, class_kinds = np.zeros(_CLASSES), np.zeros(_CLASSES)
     for row in others.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
         class_n[row["class"]], class_kinds[row["class"]] = row["n"], row["kinds"]
-    inner = ranked.where(F.col("n") >= max(least, SEEN)).limit(len(frequent) + int(GROWTH * total ** 0.5)).toArrow()[len(frequent):]
+    inner = ranked.where(F.col("n") >= max(least, SEEN)).limit(len(frequent) + WITHIN + int(GROWTH * total ** 0.5)).toArrow()[len(frequent):]
     more = inner["hash"].to_numpy().view(np.uint64)
     by_hash = np.argsort(more)
     model = train(taught, fresh_model(words[order], word_n, class_n, class_kinds, more[by_hash],
-                                      inner["class"].to_numpy()[by_hash], inner["n"].to_numpy()[by_hash]))
+                                      inner["class"].to_numpy()[by_hash], inner["n"].to_numpy()[by_hash]),
+                  # So what tasks send grows with the corpus, as the vectors grow with its root, too.
+                  max(8, int(total ** 0.5 / LEARNERS)))
     model.past = {}
 
     head = counts.where(F.col("n") >= least).select("hash", "n").toArrow()

@@ -74,24 +74,26 @@ def components(links: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def summed(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None], pieces: int = 16) -> np.ndarray | None:
+def summed(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None], pieces: int = 16,
+           kind: type = np.float64) -> np.ndarray | None:
     """Add up one array for each task, as ``function`` makes it from the task's rows; None if there are none.
 
     The arrays meet in pieces, batch by batch, so only one array's worth of
-    numbers reaches the driver.
+    numbers reaches the driver.  They travel as ``kind`` and add up in double
+    precision.
     """
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = function(batches)
         if own is not None:
-            parts = [part.astype(np.float64).tobytes() for part in np.array_split(own, pieces)]
+            parts = [part.astype(kind).tobytes() for part in np.array_split(own, pieces)]
             yield pa.record_batch([pa.array(range(pieces), pa.int32()), pa.array(parts, pa.binary())], ["piece", "part"])
 
     def add(piece: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(part.as_buffer(), np.float64) for batch in batches for part in batch["part"])
+        total = sum(np.frombuffer(part.as_buffer(), kind).astype(np.float64) for batch in batches for part in batch["part"])
         yield pa.record_batch([pa.array([piece[0].as_py()], pa.int32()), pa.array([total.tobytes()])], ["piece", "part"])
 
-    kind = "piece int, part binary"
-    found = sorted(rows.mapInArrow(make, kind).groupBy("piece").applyInArrow(add, kind).collect())
+    columns = "piece int, part binary"
+    found = sorted(rows.mapInArrow(make, columns).groupBy("piece").applyInArrow(add, columns).collect())
     return np.frombuffer(b"".join(row["part"] for row in found), np.float64).copy() if found else None
 
 
