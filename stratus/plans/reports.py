@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import anomalies, comfort, departures, reported, reports, streaks, trends
+from stratus.operators import anomalies, comfort, departures, reported, reports, streaks, trends, warming
 from stratus.plans import marts
 from stratus.plans.marts import features_from
 from stratus.sources.tables import read_table
@@ -134,3 +134,8 @@ def monthly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_as_reported(spark: SparkSession, data_dir: str, moment: dt.datetime = REPORTED_AT) -> DataFrame:
     """The trend as the kept history reported it at ``moment``, beside the current mart."""
     return reported.trend_as_reported(_trend(spark, data_dir), read_table(spark, data_dir, "trend_history"), moment)
+
+
+def warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's temperature change per year without the season, and whether it is more than chance."""
+    return warming.warming_trend(_trend(spark, data_dir))

@@ -8,7 +8,7 @@ Each query reads the input tables (``observations`` and so on) and the models
 from __future__ import annotations
 
 from stratus.operators import (anomalies, city_series, departures, events, forecast, monthly, quality, reported, reports,
-                               streaks, trends)
+                               streaks, trends, warming)
 
 # Job name -> SQL.
 QUERIES = {
@@ -44,5 +44,6 @@ QUERIES = {
     "monthly_departures": departures.MONTHLY_DEPARTURES_SQL,
     "city_daily_series": city_series.CITY_DAILY_SERIES_SQL,
     "trend_as_reported": reported.TREND_AS_REPORTED_SQL,
+    "warming_trend": warming.WARMING_TREND_SQL,
     "rainfall_share_filtered": reports.RAINFALL_SHARE_FILTERED_SQL,
 }

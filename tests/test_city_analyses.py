@@ -12,6 +12,7 @@ from stratus.operators.events import extreme_weather_events
 from stratus.operators.features import weather_features
 from stratus.operators.reported import trend_as_reported
 from stratus.operators.reports import filtered_dashboard
+from stratus.operators.warming import warming_trend
 from tests.test_golden import raw_rows
 
 D, T = dt.date, dt.datetime
@@ -54,6 +55,16 @@ def test_departures_leave_out_the_own_year(spark):
     assert tuple(alone)[5:] == (0, None, None, None, None)
 
 
+def test_warming_compares_the_same_month_of_other_years(spark):
+    rows = [("A", 2020 + y, m, 10.0 * m + y / 2) for y in range(4) for m in (1, 7)]
+    rows += [("B", 2020, 1, 5.0), ("B", 2022, 1, 4.0), ("B", 2023, 1, 4.0), ("B", 2021, 1, float("nan")), ("C", 2020, 1, 1.0), ("C", 2021, 2, 9.0)]
+    got = {r.city: tuple(r)[1:] for r in warming_trend(
+        spark.createDataFrame(rows, "city string, year int, month int, avg_temp double")).collect()}
+    # A: 12 rising pairs, variance 2 * 4 * 3 * 13 / 18.  B: two of three pairs fall, variance (3 * 2 * 11 - 2 * 1 * 9) / 18.
+    assert got == {"A": (12, 0.5, 12, pytest.approx(11 / (312 / 18) ** 0.5), "warming"),
+                   "B": (3, -0.333333, -2, pytest.approx(-1 / (48 / 18) ** 0.5), "none")}
+
+
 def test_city_series_counts_each_station_once(spark):
     day = {"date": D(2024, 5, 1), "city": "Old Town"}
     rows = [day | {"temp_max": 10.0}, day | {"temp_max": 10.0}, day | {"temp_max": 13.0},  # one station: 11.5
