@@ -26,10 +26,11 @@ def jobs() -> dict:
             if not (inspect.isfunction(fn) and not name.startswith("_")
                     and fn.__module__ == module.__name__):
                 continue
-            params = list(inspect.signature(fn).parameters.values())
+            signature = inspect.signature(fn)
+            params = list(signature.parameters.values())
             if ([p.name for p in params[:2]] == ["spark", "data_dir"]
                     and all(p.default is not p.empty for p in params[2:])
-                    and name != "features_from"):
+                    and signature.return_annotation == "DataFrame" and name != "features_from"):
                 found[name] = fn
     return found
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import coverage, refresh
+from stratus.operators import fetch_plan as planned
 from stratus.session import new_work_dir
 from stratus.sources import locations as loc
 from stratus.sources import payloads
@@ -23,6 +24,7 @@ from stratus.sources.schemas import RAW_SCHEMA
 from stratus.sources.tables import VersionedTable, read_table
 
 DEFAULT_RUN_DATE = dt.date(2026, 3, 7)
+PLAN_DATE = dt.date(2026, 3, 1)  # the day after the raw table's last one
 log = logging.getLogger("stratus.ingest")
 
 
@@ -124,3 +126,8 @@ def revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_coverage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings whose latest response leaves more than three of the last thirty days uncovered."""
     return coverage.station_coverage_alerts(read_table(spark, data_dir, "fetches"))
+
+
+def fetch_plan(spark: SparkSession, data_dir: str, run_date: dt.date = PLAN_DATE) -> DataFrame:
+    """The missing days to request for each listed place."""
+    return planned.fetch_plan(read_table(spark, data_dir, "locations"), read_table(spark, data_dir, "observations"), run_date)

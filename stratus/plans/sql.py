@@ -7,7 +7,7 @@ Each query reads the input tables (``observations`` and so on) and the models
 
 from __future__ import annotations
 
-from stratus.operators import (anomalies, city_series, departures, events, forecast, monthly, quality, reported, reports,
+from stratus.operators import (anomalies, city_series, departures, events, fetch_plan, forecast, monthly, quality, reported, reports,
                                streaks, trends, warming)
 
 # Job name -> SQL.
@@ -45,5 +45,6 @@ QUERIES = {
     "city_daily_series": city_series.CITY_DAILY_SERIES_SQL,
     "trend_as_reported": reported.TREND_AS_REPORTED_SQL,
     "warming_trend": warming.WARMING_TREND_SQL,
+    "fetch_plan": fetch_plan.FETCH_PLAN_SQL,
     "rainfall_share_filtered": reports.RAINFALL_SHARE_FILTERED_SQL,
 }

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql.utils import AnalysisException
 
 from stratus.operators.coverage import station_coverage_alerts
+from stratus.operators.fetch_plan import fetch_plan
 from stratus.plans import publish
 from stratus.plans.daily_runs import run_days
 from stratus.session import new_work_dir
@@ -50,6 +51,16 @@ def test_coverage_counts_recent_days_of_the_latest_response(spark):
         9: (200, "empty_time", 30, True)}
 
 
+def test_plan_asks_only_for_days_that_are_missing(spark):
+    listings = spark.createDataFrame([(7, "A", " 1.0", "2"), (5, "A", "+1", "2.00"), (8, "B", "3", "4"), (9, "C", "1,5", "2")],
+                                     "location_id long, name string, lat string, lon string")
+    rows = [{"date": D(2026, 2, d)} for d in (18, 20, 21, 21, 24)] + [
+        {"date": D(2026, 2, 22), "temp_mean": None}, {"date": D(2026, 2, 23), "city": "B"}, {"date": D(2026, 3, 1)}]
+    plan = fetch_plan(listings, raw_rows(spark, rows), D(2026, 2, 26), days=7)
+    assert sorted((r.location_id, r.city, r.start_date.day, r.end_date.day, r.days) for r in plan.collect()) == [
+        (5, "A", 19, 19, 1), (5, "A", 22, 23, 2), (5, "A", 25, 25, 1), (8, "B", 19, 25, 7)]
+
+
 @pytest.fixture(scope="module")
 def runs(spark):
     """Five days: clean, two stations in one city, nothing usable, clean, clean."""
