@@ -9,7 +9,7 @@ control values ever reach the driver.
 Layout:
 
 * ``functions``  -- column expressions (season, comfort score, exact rounding, ...)
-* ``sources``    -- table schemas, readers, the versioned table sink, payload
+* ``sources``    -- table schemas, readers, catalog tables, payload
                     decoding and the HTTP fetch
 * ``operators``  -- DataFrame -> DataFrame building blocks (features, percentiles,
                     anomalies, streaks, trends, checks, snapshots, forecast, ...)

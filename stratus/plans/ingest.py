@@ -1,9 +1,8 @@
 """Ingest jobs: location list, response validation, full refresh and upsert.
 
-Jobs that replace the raw table write a new committed version of a
-``VersionedTable`` and return the table read back from that version, so the
-returned rows are exactly what was loaded.  A failed write leaves the
-previous version current.
+Jobs that replace the raw table write the new rows first and then have the
+catalog table show them, so a failed write leaves the old rows in place.  They
+return the rows as loaded.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import coverage, refresh
@@ -20,20 +19,20 @@ from stratus.operators import fetch_plan as planned
 from stratus.session import new_work_dir
 from stratus.sources import locations as loc
 from stratus.sources import payloads
-from stratus.sources.schemas import RAW_SCHEMA
-from stratus.sources.tables import VersionedTable, read_table
+from stratus.sources.schemas import RAW_COLUMNS
+from stratus.sources.tables import read_table, replace_table, written
 
 DEFAULT_RUN_DATE = dt.date(2026, 3, 7)
 PLAN_DATE = dt.date(2026, 3, 1)  # the day after the raw table's last one
+RAW_TABLE = "raw.observations"
 log = logging.getLogger("stratus.ingest")
 
 
 @dataclass
 class LoadReport:
-    table: VersionedTable
-    version: int
+    rows: DataFrame  # as loaded
     rows_loaded: int
-    quarantine_path: str
+    quarantine_path: str  # unusable responses with the reason
 
 
 def location_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,74 +52,54 @@ def fetch_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.validation_report(read_table(spark, data_dir, "fetches"))
 
 
-def full_refresh(rows: DataFrame, quarantine: DataFrame, table: VersionedTable,
-                 quarantine_path: str) -> LoadReport:
-    """Replace ``table`` with ``rows`` and write the quarantined responses.
-
-    The table is created with its declared schema if absent.  The number of
-    rows loaded is observed during the write itself (no second pass).
-    """
-    table.create_if_absent()
-    observation = Observation("load")
-    counted = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
-    version = table.write(counted)
-    loaded = int(observation.get.get("rows", 0))
-    rejected = VersionedTable(table.spark, quarantine_path)
-    quarantine_path = rejected.version_path(rejected.write(quarantine, version=version))
-    log.info("loaded %d rows into %s (version %d)", loaded, table.root, version)
-    return LoadReport(table=table, version=version, rows_loaded=loaded,
-                      quarantine_path=quarantine_path)
-
-
 class UnusableResponses(RuntimeError):
     """Raised by a strict ingest when a chosen response cannot be loaded."""
 
 
-def ingest(spark: SparkSession, data_dir: str, table_root: str,
-           run_date: dt.date = DEFAULT_RUN_DATE, strict: bool = False) -> LoadReport:
-    """Full refresh of the raw table at ``table_root`` from one run's responses.
+def ingest(spark: SparkSession, data_dir: str, folder: str, run_date: dt.date = DEFAULT_RUN_DATE,
+           strict: bool = False, table: str = RAW_TABLE) -> LoadReport:
+    """Full refresh of the raw table from one run's responses, written to the new folder ``folder``.
 
     By default unusable responses are quarantined and the rest load.  With
     ``strict`` the run fails before touching the table, naming the first
     unusable locations and their status, as an all-or-nothing load would.
     """
-    result = payloads.ingest_run(read_table(spark, data_dir, "fetches"), run_date)
+    fetches = read_table(spark, data_dir, "fetches").where(F.col("run_date") == F.lit(run_date))
+    responses = written(refresh.parsed(payloads.latest_per(fetches, ["location_id"])), f"{folder}/responses")
     if strict:
-        bad = result.quarantine.select("city", "status", "verdict").limit(5).collect()
+        bad = refresh.unusable(responses).limit(5).collect()
         if bad:
             listed = ", ".join(f"{r['city']} ({r['status']}, {r['verdict']})" for r in bad)
             raise UnusableResponses(f"unusable responses for {listed}")
-    table = VersionedTable(spark, table_root, RAW_SCHEMA)
-    return full_refresh(result.rows, result.quarantine, table, f"{table_root}_quarantine")
+    return load(spark, payloads.unnest(responses.where("usable")), responses, folder, table)
 
 
-def weather_ingest(spark: SparkSession, data_dir: str,
-                   run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Load one run into a fresh raw table under the shared folder; return the loaded rows."""
-    report = ingest(spark, data_dir, new_work_dir(spark, "raw") + "/observations", run_date)
-    return report.table.read(report.version)
+def load(spark: SparkSession, rows: DataFrame, responses: DataFrame, folder: str, table: str) -> LoadReport:
+    """Replace the raw table with ``rows`` and set the unusable responses aside."""
+    refresh.unusable(responses).write.parquet(f"{folder}/quarantine")
+    loaded = replace_table(spark, table, rows.select(*RAW_COLUMNS), f"{folder}/observations")
+    log.info("loaded %d rows into %s", loaded, table)
+    return LoadReport(spark.table(table), loaded, f"{folder}/quarantine")
 
 
-def upsert(spark: SparkSession, data_dir: str, table_root: str) -> LoadReport:
-    """Upsert every landed response into a copy of the raw table at ``table_root``."""
-    result = refresh.refresh_locations(read_table(spark, data_dir, "observations"),
-                                       read_table(spark, data_dir, "fetches"))
-    table = VersionedTable(spark, table_root, RAW_SCHEMA)
-    return full_refresh(result.rows, result.quarantine, table, f"{table_root}_quarantine")
+def weather_ingest(spark: SparkSession, data_dir: str,
+                   run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Load one run into the raw table; return the loaded rows."""
+    return ingest(spark, data_dir, new_work_dir(spark, "raw"), run_date).rows
 
 
 def refresh_locations_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw table after upserting every landed response; written, then read back."""
-    report = upsert(spark, data_dir, new_work_dir(spark, "upsert") + "/observations")
-    return report.table.read(report.version)
+    folder = new_work_dir(spark, "upsert")
+    responses = written(refresh.parsed(read_table(spark, data_dir, "fetches")), f"{folder}/responses")
+    rows = refresh.refreshed(read_table(spark, data_dir, "observations"), responses)
+    return load(spark, rows, responses, folder, RAW_TABLE).rows
 
 
 def revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings the latest usable responses revise relative to the loaded raw table."""
-    fetches = read_table(spark, data_dir, "fetches")
-    winners, _ = refresh.choose_winners(fetches)
-    new_rows = refresh.winning_rows(fetches, winners)
-    return refresh.revised_readings(read_table(spark, data_dir, "observations"), new_rows)
+    responses = written(refresh.parsed(read_table(spark, data_dir, "fetches")), new_work_dir(spark, "revised") + "/responses")
+    return refresh.revised_readings(read_table(spark, data_dir, "observations"), refresh.latest_rows(responses))
 
 
 def station_coverage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.operators import anomalies, city_series, comfort, events, monthly, streaks, trends
 from stratus.operators.features import weather_features as _features
 from stratus.session import new_work_dir
-from stratus.sources.tables import VersionedTable, read_table
+from stratus.sources.tables import read_table, written
 
 # Row order inside written mart files (a sort within partitions, no global sort).
 WRITE_ORDER = {
@@ -111,20 +111,19 @@ def heavy_rain_days_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.heavy_rain_days_monthly(features_from(spark, data_dir))
 
 
-def write_mart(spark: SparkSession, mart: DataFrame, name: str, root: str) -> DataFrame:
-    """Write ``mart`` as a new committed version of table ``root``; return it read back."""
-    table = VersionedTable(spark, root)
-    return table.read(table.write(mart.sortWithinPartitions(*WRITE_ORDER[name])))
+def write_mart(mart: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write ``mart`` to a new folder in the order its readers want; return it read back."""
+    return written(mart.sortWithinPartitions(*WRITE_ORDER[name]), folder)
 
 
 def _as_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     mart = build(features_from(spark, data_dir))
-    return write_mart(spark, mart, name, f"{new_work_dir(spark, name)}/{name}")
+    return write_mart(mart, name, f"{new_work_dir(spark, name)}/{name}")
 
 
 def monthly_anomalies_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly anomaly mart written as a table under the shared folder."""
-    return write_mart(spark, monthly_anomalies(spark, data_dir), "monthly_anomalies",
+    return write_mart(monthly_anomalies(spark, data_dir), "monthly_anomalies",
                       f"{new_work_dir(spark, 'monthly_anomalies')}/monthly_anomalies")
 
 

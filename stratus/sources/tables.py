@@ -3,18 +3,15 @@
 ``read_table`` reads a Parquet table with its declared schema, so Catalyst
 can prune columns and push filters into the scan.
 
-``VersionedTable`` is the full-refresh sink: every write goes to a new
-version folder, and readers only ever see the newest version whose write
-committed (Spark writes ``_SUCCESS`` at job commit).  A failed or interrupted
-write therefore leaves the previous table in place, and a replayed write of
-the same version id is skipped, which makes streaming batches idempotent.
-A retried write goes to a fresh folder; nothing is ever overwritten or
-deleted.
+Result tables are plain Parquet in new folders.  Catalog tables point at the
+newest complete one, so readers never see half a table, and a failed write
+leaves the old rows in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.sources.schemas import TABLE_SCHEMAS
 
@@ -32,6 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def written(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them from there, so that later steps don't compute them again."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,120 +73,22 @@ def point_table(spark: SparkSession, name: str, folder: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def replace_table(spark: SparkSession, name: str, rows: DataFrame, folder: str) -> int:
+    """Write ``rows`` to a new folder and have catalog table ``name`` show them; returns their number.
+
+    A table that doesn't exist is created first, without rows.  If the write
+    fails, the table stays as it was.
+    """
+    if not spark.catalog.tableExists(name):
+        spark.createDataFrame([], rows.schema).write.parquet(f"{folder}/created")
+        point_table(spark, name, f"{folder}/created")
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{folder}/rows")
+    point_table(spark, name, f"{folder}/rows")
+    return written.get["rows"]
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the running job made itself."""
     fs, jpath = _fs(spark, path)
     fs.delete(jpath, True)
-
-
-class VersionedTable:
-    """A Parquet table kept as committed versions under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str, schema=None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _folders(self) -> dict[int, list[str]]:
-        """Version number -> its folder names (a retried write gets a new folder)."""
-        found: dict[int, list[str]] = {}
-        for name in list_dirs(self.spark, self.root):
-            number = name[2:].split(".")[0]
-            if name.startswith("v=") and number.isdigit():
-                found.setdefault(int(number), []).append(name)
-        return found
-
-    def _committed(self) -> dict[int, str]:
-        """Version number -> the folder whose write committed."""
-        committed = {}
-        for version, names in self._folders().items():
-            for name in sorted(names):
-                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    committed[version] = name
-                    break
-        return committed
-
-    def latest_version(self) -> int | None:
-        committed = self._committed()
-        return max(committed) if committed else None
-
-    def version_path(self, version: int) -> str:
-        """Folder of a committed version."""
-        name = self._committed().get(version)
-        if name is None:
-            raise FileNotFoundError(f"version {version} of {self.root} is not committed")
-        return f"{self.root}/{name}"
-
-    def _new_folder(self, version: int) -> str:
-        """A folder no earlier attempt used, so nothing is ever overwritten."""
-        attempts = len(self._folders().get(version, []))
-        suffix = f".{attempts}" if attempts else ""
-        return f"{self.root}/v={version:012d}{suffix}"
-
-    def exists(self) -> bool:
-        return self.latest_version() is not None
-
-    def create_if_absent(self) -> None:
-        """Create an empty version 0 with the declared schema if no version exists."""
-        if self.schema is not None and not self.exists():
-            self.spark.createDataFrame([], self.schema).write.mode("errorifexists").parquet(
-                self._new_folder(0))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        version = self.latest_version() if version is None else version
-        if version is None:
-            if self.schema is None:
-                raise FileNotFoundError(f"no committed version under {self.root}")
-            return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self.version_path(version))
-
-    def read_versions(self, after: int = -1, upto: int | None = None) -> DataFrame:
-        """All committed versions in (``after``, ``upto``] read as one table.
-
-        For tables whose versions are increments (each version holds only
-        what one step added) rather than full copies.
-        """
-        committed = self._committed()
-        chosen = [f"{self.root}/{name}" for v, name in sorted(committed.items())
-                  if v > after and (upto is None or v <= upto)]
-        if not chosen:
-            if self.schema is None:
-                raise FileNotFoundError(f"no committed version under {self.root}")
-            return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(*chosen)
-
-    def publish(self, table_name: str, version: int | None = None) -> str:
-        """Point catalog table ``table_name`` (``namespace.name``) at a committed version.
-
-        Creates the namespace and an external Parquet table on first use and
-        repoints its location afterwards, so SQL users always read the
-        newest complete version.
-        """
-        version = self.latest_version() if version is None else version
-        if version is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        location = self.version_path(version)
-        point_table(self.spark, table_name, location)
-        return location
-
-    def write(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a new version and return its number.
-
-        With an explicit ``version`` that is already committed the write is
-        skipped, so replaying the same step changes nothing.
-        """
-        latest = self.latest_version()
-        if version is None:
-            version = 1 if latest is None else latest + 1
-        elif latest is not None and version <= latest:
-            return version
-        if self.schema is not None:
-            df = df.select(*[f.name for f in self.schema.fields])
-        df.write.mode("errorifexists").parquet(self._new_folder(version))
-        return version

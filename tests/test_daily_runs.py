@@ -93,7 +93,7 @@ def test_newest_loads_stay_and_failed_runs_leave_the_histories(spark, runs):
     assert [r.verdict for r in reasons.collect()] == ["too_long"] * 2
     # Three snapshots were taken, none of them by the run whose checks failed.
     folder = f"{root}/snapshots/snapshot_anomalies".removeprefix("file:")
-    assert len([name for name in os.listdir(folder) if name.startswith("v=")]) == 3
+    assert len([name for name in os.listdir(folder) if name.startswith("run=2")]) == 3
 
 
 def test_published_tables_change_only_after_every_mart_is_built(spark, tmp_path, monkeypatch):

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import re
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -15,7 +16,7 @@ from stratus.operators import refresh
 from stratus.plans import ingest
 from stratus.sources import payloads
 from stratus.sources.schemas import MEASURE_FIELDS, RAW_COLUMNS, RAW_DOUBLE_MEASURES, RAW_SCHEMA
-from stratus.sources.tables import VersionedTable
+from stratus.sources.tables import replace_table
 from tests.conftest import data_dir
 from tests.helpers import same_rows
 
@@ -177,67 +178,54 @@ def test_unnest_cuts_long_arrays_and_keeps_nulls(spark):
     assert (report["verdict"], report["n_days"]) == ("long_measure", 2)
 
 
-def test_failed_refresh_keeps_the_old_table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "raw"), RAW_SCHEMA)
-    table.create_if_absent()
-    good = spark.createDataFrame([tuple([1.0, 2.0, dt.date(2024, 1, 1)] + [1.0] * 12 + ["3"]
-                                        + [1.0] * 3 + ["A"])], RAW_SCHEMA)
-    first = table.write(good)
-    failing = good.withColumn("temp_max", F.raise_error(F.lit("boom")).cast("double"))
-    with pytest.raises(Exception):
-        table.write(failing)
-    assert table.latest_version() == first
-    assert table.read().count() == 1
+ROW = tuple([1.0, 2.0, dt.date(2024, 1, 1)] + [1.0] * 12 + ["3"] + [1.0] * 3 + ["A"])
 
 
-def test_full_refresh_reports_rows_loaded(spark, tmp_path):
+def test_failed_refresh_keeps_the_old_table(spark, tmp_path):
+    good = spark.createDataFrame([ROW], RAW_SCHEMA)
+    failing = good.withColumn("temp_max", F.raise_error(F.lit("boom")).cast("double"))
+    with pytest.raises(Exception, match="boom"):
+        replace_table(spark, "raw_test.kept", failing, f"{tmp_path}/first")
+    assert spark.table("raw_test.kept").count() == 0  # created with its columns all the same
+    assert replace_table(spark, "raw_test.kept", good.union(good), f"{tmp_path}/second") == 2
+    with pytest.raises(Exception, match="boom"):
+        replace_table(spark, "raw_test.kept", failing, f"{tmp_path}/third")
+    assert spark.table("raw_test.kept").count() == 2
+    assert replace_table(spark, "raw_test.kept", good, f"{tmp_path}/fourth") == spark.table("raw_test.kept").count() == 1
+    with pytest.raises(ValueError, match="columns"):
+        replace_table(spark, "raw_test.kept", good.drop("city"), f"{tmp_path}/fifth")
+
+
+def test_full_refresh_reports_rows_loaded_and_sets_unusable_responses_aside(spark, tmp_path):
     path = folder_or_skip("sf0.01")
-    report = ingest.ingest(spark, path, str(tmp_path / "raw"))
-    assert report.rows_loaded == report.table.read().count()
-    assert report.version >= 1
+    report = ingest.ingest(spark, path, str(tmp_path / "raw"), table="raw_test.loaded")
+    assert report.rows_loaded == report.rows.count() == spark.table("raw_test.loaded").count() > 0
+    fetches = fetches_pdf(spark, path).drop_duplicates("fetch_id")
+    run = fetches[fetches["run_date"] == ingest.DEFAULT_RUN_DATE].sort_values(["requested_at", "fetch_id"])
+    bad = [r for r in run.groupby("location_id").tail(1).itertuples() if not usable(r.status, r.body)]
+    aside = spark.read.parquet(report.quarantine_path).collect()
+    assert sorted((r.fetch_id, r.verdict) for r in aside) == sorted((r.fetch_id, brute_verdict(r.status, r.body)[0]) for r in bad)
 
 
-def test_choose_winners_ignores_landing_order(spark):
+def test_latest_rows_ignore_landing_order(spark):
     fetches = spark.read.parquet(f"{folder_or_skip('sf0.01')}/fetches.parquet")
-    winners, _ = refresh.choose_winners(fetches)
-    shuffled, _ = refresh.choose_winners(fetches.orderBy(F.rand(7)).repartition(5))
-    assert sorted(winners.collect()) == sorted(shuffled.collect())
-
-
-def test_published_table_follows_the_newest_version(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "pub"), RAW_SCHEMA)
-    row = tuple([1.0, 2.0, dt.date(2024, 1, 1)] + [1.0] * 12 + ["3"] + [1.0] * 3 + ["A"])
-    table.write(spark.createDataFrame([row], RAW_SCHEMA))
-    table.publish("raw_test.weather")
-    assert spark.table("raw_test.weather").count() == 1
-    table.write(spark.createDataFrame([row, row], RAW_SCHEMA))
-    table.publish("raw_test.weather")
-    assert spark.table("raw_test.weather").count() == 2
-
-
-def test_a_retried_version_gets_a_fresh_folder(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "retry"), RAW_SCHEMA)
-    row = tuple([1.0, 2.0, dt.date(2024, 1, 1)] + [1.0] * 12 + ["3"] + [1.0] * 3 + ["A"])
-    good = spark.createDataFrame([row], RAW_SCHEMA)
-    with pytest.raises(Exception):
-        table.write(good.withColumn("city", F.raise_error(F.lit("boom")).cast("string")), version=1)
-    assert table.latest_version() is None
-    assert table.write(good, version=1) == 1
-    assert table.read().count() == 1
-    assert table.write(good.union(good), version=1) == 1  # committed: the replay is skipped
-    assert table.read().count() == 1
+    rows = refresh.latest_rows(refresh.parsed(fetches)).collect()
+    shuffled = refresh.latest_rows(refresh.parsed(fetches.orderBy(F.rand(7)).repartition(5))).collect()
+    assert rows and Counter(rows) == Counter(shuffled)
 
 
 def test_strict_ingest_fails_naming_the_location(spark, tmp_path):
     path = folder_or_skip("sf0.01")
     fetches = spark.read.parquet(f"{path}/fetches.parquet")
     bad_runs = [r["run_date"] for r in fetches.where("status <> 200").select("run_date").distinct().collect()]
-    table_root = str(tmp_path / "strict")
+    before = 0
     for run_date in bad_runs:
         try:
-            ingest.ingest(spark, path, table_root, run_date, strict=True)
+            ingest.ingest(spark, path, f"{tmp_path}/{run_date}", run_date, strict=True, table="raw_test.strict")
+            before = spark.table("raw_test.strict").count()
         except ingest.UnusableResponses as err:
             assert "(" in str(err)
-            assert VersionedTable(spark, table_root, RAW_SCHEMA).latest_version() is None
+            loaded = spark.table("raw_test.strict").count() if spark.catalog.tableExists("raw_test.strict") else 0
+            assert loaded == before
             return
     pytest.skip("every failed attempt was followed by a usable retry")

@@ -3,30 +3,56 @@
 from __future__ import annotations
 
 import math
+import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from stratus.functions import columns as C
 from stratus.functions.numeric import exact_sum, micro_units
+from stratus.operators.features import weather_features
+from stratus.operators.refresh import parsed, refreshed, unusable
+from stratus.operators.trends import monthly_trend
 from stratus.session import new_work_dir
 from stratus.sources.schemas import RAW_SCHEMA
 from stratus.sources.tables import read_table
-from stratus.streaming.refresh import RefreshTables, apply_batch, current_raw
+from stratus.streaming.refresh import Refresh
 from tests.conftest import data_dir
 
 
 def test_a_response_delivered_again_later_adds_no_rows(spark):
     fetches = read_table(spark, data_dir("sf0.001"), "fetches")
-    empty = spark.createDataFrame([], RAW_SCHEMA)
-    tables = RefreshTables(spark, new_work_dir(spark, "again"), marts=())
-    apply_batch(tables, fetches, 0, empty)
-    once = current_raw(tables, empty)
-    want = once.count()
-    apply_batch(tables, fetches, 1, empty)
-    again = current_raw(tables, empty)
-    assert want > 0 and again.count() == want and again.exceptAll(once).isEmpty()
-    assert tables.quarantine.read(1).count() == tables.quarantine.read(2).count() > 0
+    stream = Refresh(spark, new_work_dir(spark, "again"), spark.createDataFrame([], RAW_SCHEMA), marts=())
+    stream.apply(fetches, 0)
+    once = stream.raw().collect()
+    refused = unusable(stream.responses()).count()
+    stream.apply(fetches, 1)
+    assert len(once) > 0 and Counter(stream.raw().collect()) == Counter(once)
+    assert unusable(stream.responses()).count() == refused > 0
+
+
+def test_a_batch_that_runs_again_replaces_its_own_rows(spark):
+    fetches = read_table(spark, data_dir("sf0.001"), "fetches")
+    stream = Refresh(spark, new_work_dir(spark, "rerun"), spark.createDataFrame([], RAW_SCHEMA), marts=())
+    stream.apply(fetches.where("fetch_id % 2 = 0"), 0)
+    stream.apply(fetches.where("fetch_id % 2 = 1"), 1)
+    stream.apply(fetches.where("fetch_id % 2 = 1"), 1)
+    assert stream.responses().count() == fetches.count()
+    assert Counter(stream.raw().collect()) == Counter(refreshed(stream.first_load, parsed(fetches)).collect())
+
+
+def test_marts_follow_the_stream_and_keep_only_the_last_two_builds(spark, tmp_path):
+    fetches = read_table(spark, data_dir("sf0.001"), "fetches")
+    fetches.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    first = read_table(spark, data_dir("sf0.001"), "observations")
+    stream = Refresh(spark, f"{tmp_path}/refresh", first, ("monthly_trend",), "test_live")
+    stream.run(f"{tmp_path}/landing")
+    want = monthly_trend(weather_features(refreshed(first, parsed(fetches)))).collect()
+    assert Counter(stream.mart("monthly_trend").collect()) == Counter(want)
+    stream.build_marts()
+    assert len(os.listdir(tmp_path / "refresh/marts")) == 2
+    assert Counter(stream.mart("monthly_trend").collect()) == Counter(want)
 
 
 def test_a_missing_reading_gives_no_comfort_score(spark):
