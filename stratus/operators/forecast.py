@@ -5,19 +5,16 @@ fitted over the rows with a temp_max in [L-59, L], x being days from L (0 or
 negative), each row one point.  The forecast for day L+h is a + b*h.  Cities
 with fewer than two distinct dates in the window have no line.
 
-The fit is three aggregates per city (``regr_slope``, ``regr_intercept`` and
-the date span), with partial aggregation before the shuffle; the per-city
-latest date joins back to the rows with a salted join, so a huge city is
-spread over many tasks.
+Rows are first summed up by city and day, which is all that the fit needs.  So
+the raw table is read once, and only one row for each of a city's days is
+shuffled by city, however many stations it has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.operators.joins import join_to_groups
-
 HISTORY_DAYS = 60
 HORIZON_DAYS = 7
 
@@ -25,17 +22,18 @@ HORIZON_DAYS = 7
 def fit_lines(features: DataFrame, history_days: int = HISTORY_DAYS,
               holdout_days: int = 0) -> DataFrame:
     """(city, origin, a, b) per city; origin = latest date minus ``holdout_days``."""
-    latest = features.groupBy("city").agg(
-        F.date_sub(F.max("date"), holdout_days).alias("origin"))
-    readings = features.where(F.col("temp_max").isNotNull()).select("city", "date", "temp_max")
-    points = (join_to_groups(readings, latest, ["city"], "inner")
-              .where(F.col("date").between(F.date_sub("origin", history_days - 1), F.col("origin")))
-              .select("city", "origin", F.datediff("date", "origin").cast("double").alias("x"),
-                      F.col("temp_max").alias("y")))
-    return (points.groupBy("city", "origin")
-            .agg(F.regr_intercept("y", "x").alias("a"), F.regr_slope("y", "x").alias("b"),
-                 (F.min("x") < F.max("x")).alias("_spans"))
-            .where(F.col("_spans")).drop("_spans"))
+    days = (features.where(F.col("city").isNotNull()).groupBy("city", "date")
+            .agg(F.count("temp_max").alias("n"), F.sum("temp_max").alias("y")))
+    latest = F.max("date").over(Window.partitionBy("city"))
+    x = F.datediff("date", "origin").cast("long")
+    points = (days.withColumn("origin", F.date_sub(latest, holdout_days)).withColumn("x", x)
+              .where((F.col("n") > 0) & F.col("x").between(1 - history_days, 0)))
+    n, sum_x, sum_y = F.sum("n"), F.sum(F.col("n") * F.col("x")), F.sum("y")
+    spread = n * F.sum(F.col("n") * F.col("x") * F.col("x")) - sum_x * sum_x  # 0 if all points share a date
+    slope = (n * F.sum(F.col("x") * F.col("y")) - sum_x * sum_y) / F.nullif(spread, F.lit(0))
+    return (points.groupBy("city", "origin").agg(slope.alias("b"), n.alias("n"), sum_x.alias("x"), sum_y.alias("y"))
+            .where(F.col("b").isNotNull())
+            .select("city", "origin", ((F.col("y") - F.col("b") * F.col("x")) / F.col("n")).alias("a"), "b"))
 
 
 def temp_max_forecast(features: DataFrame, history_days: int = HISTORY_DAYS,

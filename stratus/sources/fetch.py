@@ -103,7 +103,8 @@ def fetch_weather(locations: DataFrame, transport: Callable, run_date: dt.date,
     ``fetch_id`` hashes the listing, run date and attempt number.  With
     ``skip_invalid`` listings whose coordinates cannot be used are left out
     (see ``locations.split_locations`` for the quarantined ones) instead of
-    being sent to the service, which would answer 400.
+    being sent to the service, which would answer 400.  ``partitions`` tasks
+    ask the service at the same time, by default one for each core.
 
     The result is lazy and every action would call the service again, so
     land it once with ``land_responses``.
@@ -112,8 +113,7 @@ def fetch_weather(locations: DataFrame, transport: Callable, run_date: dt.date,
     if skip_invalid:
         valid, _ = split_locations(listings)
         listings = listings.join(valid.select("location_id"), "location_id", "left_semi")
-    if partitions:
-        listings = listings.repartition(partitions)
+    listings = listings.repartition(partitions or listings.sparkSession.sparkContext.defaultParallelism)
     schema = ("location_id bigint, city string, latitude string, longitude string, "
               "run_date date, requested_at timestamp, landed_at timestamp, status int, "
               "body string, attempt int")

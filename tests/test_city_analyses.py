@@ -10,6 +10,7 @@ from stratus.operators.city_series import city_daily_series
 from stratus.operators.departures import monthly_departures
 from stratus.operators.events import extreme_weather_events
 from stratus.operators.features import weather_features
+from stratus.operators.forecast import fit_lines, temp_max_forecast
 from stratus.operators.reported import trend_as_reported
 from stratus.operators.reports import filtered_dashboard
 from stratus.operators.warming import warming_trend
@@ -65,6 +66,15 @@ def test_warming_compares_the_same_month_of_other_years(spark):
                    "B": (3, -0.333333, -2, pytest.approx(-1 / (48 / 18) ** 0.5), "none")}
 
 
+def test_forecast_line_counts_every_reading(spark):
+    readings = [("A", 1, 1.0), ("A", 2, 2.0), ("A", 2, 4.0), ("A", 3, None), ("B", 1, 5.0), ("B", 1, 7.0), (None, 1, 1.0), (None, 2, 2.0)]
+    features = spark.createDataFrame([(city, D(2024, 1, day), t) for city, day, t in readings], "city string, date date, temp_max double")
+    # Readings lie at (-2, 1), (-1, 2) and (-1, 4) from 3 January; B's share a date.
+    assert [tuple(r) for r in fit_lines(features).collect()] == [("A", D(2024, 1, 3), 5.0, 2.0)]
+    assert [(r.horizon, r.temp_max_forecast) for r in temp_max_forecast(features, horizon_days=2).orderBy("horizon").collect()] == [(1, 7.0), (2, 9.0)]
+    assert fit_lines(features, history_days=2).count() == 0 and fit_lines(features, holdout_days=1).first().a == 3.0
+
+
 def test_city_series_counts_each_station_once(spark):
     day = {"date": D(2024, 5, 1), "city": "Old Town"}
     rows = [day | {"temp_max": 10.0}, day | {"temp_max": 10.0}, day | {"temp_max": 13.0},  # one station: 11.5
