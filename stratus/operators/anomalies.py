@@ -69,6 +69,15 @@ def flag_days(features: DataFrame, thresholds: DataFrame) -> DataFrame:
         "any_anomaly", reduce(or_, [F.col(k) for k in KINDS])).drop(*THRESHOLDS)
 
 
+def extreme_days(features: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """One row for each test that a feature row passes: its columns, ``kind``, ``reading`` and ``threshold``."""
+    joined = join_to_groups(features, thresholds, ["city"], "inner", spread=["date", *TEST_COLUMNS])
+    passed = F.array(*(F.when(_test(kind), F.struct(F.lit(kind).alias("kind"), F.col(column).alias("reading"),
+                                                    F.col(threshold).alias("threshold")))
+                       for kind, (column, _, threshold) in TESTS.items()))
+    return joined.select(*features.columns, F.inline(F.array_compact(passed)))
+
+
 def daily_anomaly_flags(features: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
     """One row per feature row: city, date, the five tests and their OR."""
     thresholds = city_thresholds(features) if thresholds is None else thresholds

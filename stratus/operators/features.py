@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from stratus.functions import columns as C
 
 
-def weather_features(raw: DataFrame) -> DataFrame:
-    """Daily feature rows from a raw weather table."""
+def weather_features(raw: DataFrame, *carried: str) -> DataFrame:
+    """Daily feature rows from a raw weather table, with its columns named in ``carried`` first."""
     showers = (F.col("showers_sum").cast("double") if "showers_sum" in raw.columns
                else F.lit(None).cast("double"))
     rainy = C.is_rainy("precipitation_sum")
     return (
         raw.where(F.col("temp_mean").isNotNull() & F.col("precipitation_sum").isNotNull())
         .select(
-            "city", "date",
+            *carried, "city", "date",
             F.year("date").alias("year"),
             F.month("date").alias("month"),
             F.dayofmonth("date").alias("day"),
