@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from stratus.llm.tables import text_column
-from stratus.llm.words import NOT_ALPHANUMERIC, Words, split
+from stratus.llm.tables import kept, text_column
+from stratus.llm.words import NOT_ALPHANUMERIC, Words, ranges, split, whole, windows
 
 WINDOW = 13
 _LANE = 256  # positions that one lane of the scan walks through
@@ -26,15 +26,29 @@ FOUND = "struct<n_words:bigint,hits:array<struct<first:int,last:int>>,items:arra
 
 @dataclass
 class Patterns:
-    """All patterns of one length: their words' hashes, texts and items, sorted by the hash of the last block."""
+    """All different patterns of one length, sorted by the hash of their last block.
+
+    A pattern is a place in the items' text, so it takes some ten bytes however
+    long it is.
+    """
 
     length: int
     block: int
     shift: np.ndarray
     ends: np.ndarray
+    first: np.ndarray  # each pattern's first word, as its position among the items' words
+    owners: np.ndarray  # positions of the items that have it, pattern by pattern
+    bounds: np.ndarray  # where each pattern's owners begin, and the end of all
+
+
+@dataclass
+class Benchmark:
+    """The words of all items, and the patterns made of them."""
+
+    words: Words
     hashes: np.ndarray
-    texts: list[bytes]
-    items: list[list[str]]
+    names: list[str | None]
+    patterns: list[Patterns]
 
 
 def _blocks(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -49,42 +63,44 @@ def _cell(blocks: np.ndarray) -> np.ndarray:
     return (blocks * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - _TABLE_BITS)
 
 
-def _texts(words: Words, first: np.ndarray, last: np.ndarray) -> list[bytes]:
-    data = words.data.tobytes()
-    starts, ends = words.starts, words.ends
-    return [b" ".join([data[starts[i]:ends[i]] for i in range(a, b + 1)]) for a, b in zip(first, last, strict=True)]
+def _same(left: Words, i: np.ndarray, right: Words, j: np.ndarray) -> np.ndarray:
+    """Which of the words ``i`` of one text are letter by letter the words ``j`` of another."""
+    sizes = left.ends[i] - left.starts[i]
+    same = sizes == right.ends[j] - right.starts[j]
+    own, sizes = np.flatnonzero(same), sizes[same]
+    letters = left.data[ranges(left.starts[i[own]], sizes)] == right.data[ranges(right.starts[j[own]], sizes)]
+    same[np.repeat(own, sizes)[~letters]] = False
+    return same
 
 
-def patterns(items: list[tuple[str | None, str | None]], window: int = WINDOW) -> list[Patterns]:
-    """Patterns of the items' windows, by length; an item shorter than a window is one pattern."""
+def patterns(items: list[tuple[str | None, str | None]], window: int = WINDOW) -> Benchmark:
+    """The different windows of the items, by length; an item shorter than a window is one pattern."""
     words = split(pa.array([text for _, text in items], pa.string()), NOT_ALPHANUMERIC, True)
-    hashes = words.hashes()
-    spots: dict[int, dict[bytes, tuple[int, set[str]]]] = {}
-    for i, (name, _) in enumerate(items):
-        a, b = int(words.bounds[i]), int(words.bounds[i + 1])
-        if n := min(window, b - a):
-            first = np.arange(a, b - n + 1)
-            for at, text in zip(first, _texts(words, first, first + n - 1), strict=True):
-                names = spots.setdefault(n, {}).setdefault(text, (int(at), set()))[1]
-                if name is not None:
-                    names.add(name)
+    hashes, more, text_of = words.hashes(), words.hashes(1), words.text_of()
+    sizes = np.diff(words.bounds)
     found = []
-    for n, own in sorted(spots.items()):
+    for n in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
+        first = whole(words, n)
+        if n < window:
+            first = first[sizes[text_of[first]] == n]
         size = min(3, n)
-        rows = np.array([at for at, _ in own.values()])[:, None] + np.arange(n)
-        table = hashes[rows]
+        blocks = _blocks(hashes, size)
         shift = np.full(1 << _TABLE_BITS, n - size + 1, np.uint8)
         for last in range(size - 1, n):
-            ends = _blocks(table[:, last - size + 1:last + 1].ravel(), size)[size - 1::size]
-            np.minimum.at(shift, _cell(ends), np.uint8(n - 1 - last))
-        order = np.argsort(ends, kind="stable")
-        texts, names = list(own), [sorted(names) for _, names in own.values()]
-        found.append(Patterns(n, size, shift, ends[order], table[order], [texts[i] for i in order],
-                              [names[i] for i in order]))
-    return found
-
-
-def search(words: Words, hashes: np.ndarray, own: Patterns) -> tuple[np.ndarray, np.ndarray]:
+            np.minimum.at(shift, _cell(blocks[first + last]), np.uint8(n - 1 - last))
+        # Equal windows, told by 128 bits, are one pattern with several owners.
+        keys = [windows(words, own, n)[first] for own in (hashes, more)]
+        ends, owners = blocks[first + n - 1], text_of[first].astype(np.int32)
+        order = np.lexsort((owners, keys[1], keys[0], ends))
+        new = np.append(True, np.any([k[order[1:]] != k[order[:-1]] for k in keys], axis=0))
+        own = new | np.append(True, owners[order[1:]] != owners[order[:-1]])
+        which = order[new]
+        found.append(Patterns(n, size, shift, ends[which], first[which].astype(np.int32), owners[order[own]],
+                              np.append(np.flatnonzero(new[own]), own.sum())))
+    return Benchmark(words, hashes, [name for name, _ in items], found)
+
+
+def search(words: Words, hashes: np.ndarray, benchmark: Benchmark, own: Patterns) -> tuple[np.ndarray, np.ndarray]:
     """Last positions of all occurrences, and which pattern occurs there."""
     blocks = _blocks(hashes, own.block)
     cells = _cell(blocks)
@@ -100,33 +116,32 @@ def search(words: Words, hashes: np.ndarray, own: Patterns) -> tuple[np.ndarray,
     ends = np.concatenate(spots) if spots else np.empty(0, np.int64)
     # The patterns that end in the same block.
     low, high = (np.searchsorted(own.ends, blocks[ends], side) for side in ("left", "right"))
-    sizes = high - low
-    ends = np.repeat(ends, sizes)
-    which = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(len(ends))
-    bounds = words.bounds[np.searchsorted(words.bounds, ends, "right") - 1]
-    fits = ends - own.length + 1 >= bounds
-    for back in range(own.length):
-        fits[fits] = hashes[ends[fits] - back] == own.hashes[which[fits], own.length - 1 - back]
+    ends, which = np.repeat(ends, high - low), ranges(low, high - low)
+    fits = ends - own.length + 1 >= words.bounds[np.searchsorted(words.bounds, ends, "right") - 1]
     ends, which = ends[fits], which[fits]
-    same = np.array([own.texts[k] == text for k, text in
-                     zip(which, _texts(words, ends - own.length + 1, ends), strict=True)], bool)
-    return ends[same], which[same]
+    for compare in (lambda i, j: hashes[i] == benchmark.hashes[j], lambda i, j: _same(words, i, benchmark.words, j)):
+        for back in range(own.length):
+            fits = compare(ends - back, own.first[which] + own.length - 1 - back)
+            ends, which = ends[fits], which[fits]
+    return ends, which
 
 
-def find(texts: pa.Array, tables: list[Patterns]) -> pa.Array:
+def find(texts: pa.Array, benchmark: Benchmark) -> pa.Array:
     """For each text: its words, the runs of words inside any occurrence, and the items that occur."""
     words = split(texts, NOT_ALPHANUMERIC, True)
     hashes = words.hashes()
     edges = np.zeros(len(words) + 1, np.int64)
-    items: list[set[str]] = [set() for _ in range(len(texts))]
-    for own in tables:
+    items: list[set[int]] = [set() for _ in range(len(texts))]
+    for own in benchmark.patterns:
         if len(words) < own.length:
             continue
-        ends, which = search(words, hashes, own)
+        ends, which = search(words, hashes, benchmark, own)
         np.add.at(edges, ends - own.length + 1, 1)
         np.add.at(edges, ends + 1, -1)
-        for text, k in zip(np.searchsorted(words.bounds, ends, "right") - 1, which, strict=True):
-            items[text].update(own.items[k])
+        # Each text's different patterns, so that a passage repeated in it looks up its owners once.
+        spots = np.unique((np.searchsorted(words.bounds, ends, "right") - 1) * len(own.first) + which)
+        for text, k in zip(*(x.tolist() for x in np.divmod(spots, len(own.first))), strict=True):
+            items[text].update(own.owners[own.bounds[k]:own.bounds[k + 1]].tolist())
     hit = np.zeros(len(words) + 2, bool)
     hit[1:-1] = np.cumsum(edges)[:-1] > 0
     # Runs end where a text ends.
@@ -141,11 +156,11 @@ def find(texts: pa.Array, tables: list[Patterns]) -> pa.Array:
                                        pa.array((last - base).astype(np.int32))], ["first", "last"])
     return pa.StructArray.from_arrays(
         [pa.array(np.diff(words.bounds), pa.int64()), pa.ListArray.from_arrays(pa.array(at, pa.int32()), runs),
-         pa.array([sorted(x) for x in items], pa.list_(pa.string()))], ["n_words", "hits", "items"])
+         pa.array([sorted({benchmark.names[i] for i in x} - {None}) for x in items], pa.list_(pa.string()))], ["n_words", "hits", "items"])
 
 
 def find_benchmark(documents: DataFrame, benchmark: DataFrame, name: str = "found", text: str = "text",
-                   window: int = WINDOW, most_bytes: int = 32 << 20) -> DataFrame:
+                   window: int = WINDOW, most_bytes: int = 8 << 20) -> DataFrame:
     """Add a struct column that tells which benchmark items occur in each document.
 
     ``n_words``: words of the document (runs of 0-9, a-z and non-ASCII after
@@ -155,9 +170,11 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, name: str = "foun
     and no hits; items without words never occur; an item without an id still
     hits.  Rows with the same item_id count as one item.
 
-    The patterns travel to every task.  Benchmarks over ``most_bytes`` of text
-    are searched in several parts of that size, one after another, and the
-    parts' hits are merged in each row; documents are never shuffled.
+    The patterns travel to every task and take about ten times the room of
+    their text.  Benchmarks over ``most_bytes`` of text are searched in several
+    parts of that size.  The documents are written with each part's hits before
+    the next, so that only one part is in memory, and the hits are merged in
+    each row; documents are never shuffled.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -168,8 +185,10 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, name: str = "foun
         shared = documents.sparkSession.sparkContext.broadcast(patterns([tuple(row) for row in rows], window))
         names.append(name if parts == 1 else f"{name} part {part}")
         out = out.withColumn(names[-1], text_column(lambda x, own=shared: find(x, own.value), FOUND, F.col(text)))
-    if parts == 1:
-        return out
+        if parts == 1:
+            return out
+        out = kept(out, "benchmark part")
+        shared.unpersist()
     spots = F.array_sort(F.array_distinct(F.flatten(F.array(*(
         F.flatten(F.transform(F.col(f"`{n}`.hits"), lambda r: F.sequence(r["first"], r["last"]))) for n in names)))))
     merged = F.struct(F.col(f"`{names[0]}`.n_words").alias("n_words"),
