@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
-from stratus.llm.tables import kept, rows_at_least
+from stratus.llm.tables import kept
 from stratus.llm.words import WHITE, Words, mix, slices, split, whole, windows
 
 WINDOW = 13
 SKETCH_BITS = 28  # cells in each of the sketch's two rows, as a power of two
-MOST_BROADCAST = 1_000_000  # documents whose cuts may travel to every task
+MOST_BROADCAST = 64 << 20  # bytes of cuts that may travel to every task
 RUNS = "array<struct<first:int,last:int>>"
 _BLANKS = b" \t\n\r\x0b\x0c"
 _BLOCK_BITS = 22  # cells merged in one piece
@@ -223,7 +223,9 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, key: str = "doc_
     """
     own = documents.where(F.col(key).isNotNull())
     cuts = kept(earlier_passages(own, window, key, text, bits), "cuts").toDF(f"{name} id", f"{name} cuts")
-    few = not rows_at_least(cuts, MOST_BROADCAST)
+    # In Spark's rows a document takes about 64 bytes and each of its runs 32.
+    size = cuts.agg(F.sum(64 + 32 * F.size(f"{name} cuts"))).first()[0] or 0
+    few = size <= MOST_BROADCAST
     found = documents.join(F.broadcast(cuts) if few else cuts, F.col(key) == F.col(f"`{name} id`"), "left")
     rest = arrow_udf(_cut, "struct<text:string,n_words:bigint,n_removed:bigint>").asNondeterministic()
     return found.withColumn(name, rest(F.col(text), F.col(f"`{name} cuts`"))).drop(f"{name} cuts", f"{name} id")
