@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.llm.tables import components, kept, rows_at_least
 from stratus.llm.words import WHITE, mix, slices, split, windows
+from stratus.operators.joins import join_to_groups
 
 CROWD = 16  # sets with an equal segment up to which each pair of them is looked at
 BLOCK = 1024  # sets compared with each other in one task
@@ -254,8 +255,10 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, key: str
     members = texts.select("text").mapInArrow(sets, "node long, grams array<long>").join(
         F.broadcast(candidates) if few else candidates, "node")
     groups = components(linked_sets(members, percent))
-    nodes = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    # Very many documents may have the same set or group, so these joins spread each over several tasks.
+    nodes = join_to_groups(nodes, groups, ["node"], spread=["id"]).withColumn("group", F.coalesce("component", "node"))
     # Documents without words stay alone: their group is null, and they get their own id.
-    first = nodes.where("group is not null").groupBy("group").agg(F.min("id").alias("first"))
-    return nodes.join(first, "group", "left").select(
+    first = nodes.where("group is not null").groupBy("group").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    first = first.where("n > 1").drop("n")
+    return join_to_groups(nodes, first, ["group"], spread=["id"]).select(
         F.col("id").alias(key), "n_shingles", F.coalesce("first", "id").alias("component_id"))
