@@ -7,8 +7,10 @@ the number of such words grows with the corpus.  Rarer words share what is left
 of their class by their counts.  So every word has a probability, and all
 probabilities sum to one.
 
-The normalisers are computed for the contexts that occur.  So scores are true
-probabilities, not the unnormalised ones that the training rests on.
+The symbols, and the words of a large class, are split into groups with like
+vectors, and the group is predicted first.  So the work for a word grows with
+the root of its class.  Scores are normalised at each of these steps: they are
+true probabilities, not the unnormalised ones that the training rests on.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ WITHIN = 1536  # words with vectors within the classes, whatever the size of the
 GROWTH = 4  # and further ones, as a multiple of the square root of the corpus's tokens
 LEARNERS = 700  # one learning task for as many units of that root
 SEEN = 10  # times such a word must have occurred
-CONTEXTS = 128  # contexts whose normalisers are computed at a time
+GROUP = 64  # words that a group holds, unless the class has more than the square of it
+PART = 1 << 21  # bytes of text scored at a time
+SCORES = 1 << 16  # scores computed at a time, few enough for a core's cache
 ENDINGS = 64  # classes for each kind of trailing punctuation
 PUNCTUATION = b".,"  # the kinds; a third is anything else but letters, a fourth is none
 SIZE = 24  # length of the vectors
@@ -82,6 +86,10 @@ class Model:
     more: np.ndarray  # sorted hashes of the words with vectors within the classes
     more_class: np.ndarray
     more_mass: np.ndarray  # log10 of these words' counts plus one, by class
+    group: np.ndarray  # of each symbol and each of these words
+    group_class: np.ndarray  # the symbols together count as a class, too
+    group_target: np.ndarray
+    group_bias: np.ndarray
     past: dict[str, np.ndarray] = field(default_factory=dict)  # squared changes so far, by table
 
     def symbols(self, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -124,28 +132,34 @@ class Model:
         for at in range(0, len(symbols), BATCH):
             a, b, w = near[at:at + BATCH], far[at:at + BATCH], symbols[at:at + BATCH]
             other = first + np.minimum(np.searchsorted(edges, rng.random(NOISE) * edges[-1]), len(edges) - 1)
-            query = self.near[a] + self.far[b]
-            true = np.einsum("ij,ij->i", query, self.target[w]) + self.bias[w] - log_noise[w]
-            false = query @ self.target[other].T + (self.bias - log_noise)[other]
+            query = self.near.take(a, 0)
+            query += self.far.take(b, 0)
+            wanted, drawn = self.target.take(w, 0), self.target[other]
+            true = np.einsum("ij,ij->i", query, wanted) + self.bias[w] - log_noise[w]
+            false = query @ drawn.T
+            false += self.bias[other] - log_noise[other]
             miss = 1 / (1 + np.exp(np.clip(true, -30, 30)))
             hits = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
-            back = miss[:, None] * self.target[w] + hits @ self.target[other]
-            self._step("target", np.append(w, other), np.concatenate([miss[:, None] * query, hits.T @ query]), rate)
+            wanted *= miss[:, None]
+            wanted += hits @ drawn
+            noisy = hits.T @ query
+            query *= miss[:, None]
+            self._step("target", np.append(w, other), np.concatenate([query, noisy]), rate)
             self._step("bias", np.append(w, other), np.append(miss, hits.sum(0)), rate)
-            self._step("near", a, back, rate)
-            self._step("far", b, back, rate)
+            self._step("near", a, wanted, rate)
+            self._step("far", b, wanted, rate)
 
     def _step(self, name: str, rows: np.ndarray, by: np.ndarray, rate: float) -> None:
         """Add up the changes of each row and move it against the size of its changes so far (Adagrad)."""
         table = getattr(self, name)
         if name not in self.past:
             self.past[name] = np.ones(table.shape, np.float32)
-        order = np.argsort(rows.astype(np.int16 if len(table) < 1 << 15 else np.int32), kind="stable")
+        order = _order(rows)
         rows = rows[order]
         first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        change = np.add.reduceat(by[order], first, axis=0)
+        change = np.add.reduceat(by.take(order, 0), first, axis=0)
         rows = rows[first]
-        past = self.past[name][rows] + change * change
+        past = self.past[name].take(rows, 0) + change * change
         self.past[name][rows] = past
         change *= np.float32(rate)
         change /= np.sqrt(past, out=past)
@@ -161,54 +175,87 @@ class Model:
 
     def log_scores(self, symbols: np.ndarray, rows: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
         """Log probability of each token's symbol, and of its word if that has a vector within the class."""
-        contexts, first, which = np.unique(near * len(self.bias) + far, return_index=True, return_inverse=True)
-        query = self.near[near[first]] + self.far[far[first]]
-        normal = self._symbol_normalisers(near[first], far[first])
-        out = np.einsum("ij,ij->i", query[which], self.target[symbols]) + self.bias[symbols] - normal[which]
+        query = self.near.take(near, 0)
+        query += self.far.take(far, 0)
+        out = self._log_shares(query, symbols)
         inner = np.flatnonzero(rows >= self.top)
-        inner = inner[np.argsort(symbols[inner], kind="stable")]
-        for own in np.split(inner, np.flatnonzero(np.diff(symbols[inner])) + 1) if len(inner) else []:
-            kind = symbols[own[0]] - len(self.words)
-            members = self.top + np.flatnonzero(self.more_class == kind)
-            among, at = np.unique(which[own], return_inverse=True)
-            scores = np.einsum("ij,ij->i", query[which[own]], self.target[rows[own]]) + self.bias[rows[own]]
-            share = (self.more_mass[kind] - self.class_mass[kind]) * np.log(10)
-            out[own] += scores - self._normalisers(query[among], members)[at] + share
+        if len(inner):
+            kinds = symbols[inner] - len(self.words)
+            out[inner] += self._log_shares(query.take(inner, 0), rows[inner])
+            out[inner] += (self.more_mass[kinds] - self.class_mass[kinds]) * np.log(10)
         return out
 
-    def _symbol_normalisers(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        """For each context, the log of the summed exponentials of its scores with all symbols.
+    def _log_shares(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Log probability of each symbol among all symbols, or of each word among those of its class."""
+        return (_log_shares(query, self.group[rows], self.group_class, self.group_target, self.group_bias)
+                + _log_shares(query, rows, self.group, self.target, self.bias))
 
-        With an additive context these are products of one factor for each of its words.
+    def group_words(self) -> None:
+        """Split the symbols and large classes into groups of words with like vectors.
+
+        In a context, a group's score should be the log of its words' summed
+        exponentials.  Its vector and bias are the tangent to that at the mean
+        context, so they need no training.
         """
-        target, bias = self.target[:self.top - 1].T, self.bias[:self.top - 1]  # the begin of a text is never predicted
-        factors, highs, places = [], [], []
-        for table, words, plus in ((self.near, near, bias), (self.far, far, np.float32(0))):
-            words, at = np.unique(words, return_inverse=True)
-            scores = table[words] @ target
-            scores += plus
-            high = scores.max(1, keepdims=True)
-            scores -= high
-            factors.append(np.exp(scores, out=scores))
-            highs.append(high[at, 0])
-            places.append(at)
-        total = np.empty(len(near), np.float32)
-        for i in range(0, len(near), CONTEXTS):
-            one, two = (x[at[i:i + CONTEXTS]] for x, at in zip(factors, places, strict=True))
-            total[i:i + CONTEXTS] = np.einsum("ij,ij->i", one, two)
-        return np.log(total) + highs[0] + highs[1]
-
-    def _normalisers(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """For each context, the log of the summed exponentials of its scores with some words."""
-        target, bias = np.ascontiguousarray(self.target[rows].T), self.bias[rows]
-        out = np.empty(len(query), np.float32)
-        for at in range(0, len(query), CONTEXTS):
-            scores = query[at:at + CONTEXTS] @ target
-            scores += bias
-            high = scores.max(1, keepdims=True)
-            scores -= high
-            out[at:at + CONTEXTS] = np.log(np.exp(scores, out=scores).sum(1)) + high[:, 0]
-        return out
+        mean = self.noise[:self.top] @ (self.near[:self.top] + self.far[:self.top])
+        scores = self.target @ mean + self.bias
+        classes = self.group_class[self.group]
+        kinds, vectors, biases = [], [], []
+        for kind in np.unique(classes):
+            own = np.flatnonzero(classes == kind)
+            for part in _alike(self.target[own].astype(float), max(GROUP, int(len(own) ** 0.5))):
+                words = own[part]
+                self.group[words] = len(kinds)
+                high = scores[words].max()
+                shares = np.exp(scores[words] - high)
+                vector = shares @ self.target[words] / shares.sum()
+                kinds.append(kind)
+                vectors.append(vector)
+                biases.append(high + np.log(shares.sum()) - vector @ mean)
+        self.group_class = np.array(kinds)
+        self.group_target, self.group_bias = np.array(vectors, np.float32), np.array(biases, np.float32)
+
+
+def _alike(vectors: np.ndarray, most: int) -> list[np.ndarray]:
+    """Deal vectors into parts of at most ``most``, by halving along the direction in which they differ most."""
+    parts, done = [np.arange(len(vectors))], []
+    while parts:
+        part = parts.pop()
+        if len(part) <= most:
+            done.append(part)
+            continue
+        own = vectors[part] - vectors[part].mean(0)
+        along = own @ np.linalg.eigh(own.T @ own)[1][:, -1]
+        parts += np.array_split(part[np.argsort(along, kind="stable")], 2)
+    return done
+
+
+def _order(rows: np.ndarray) -> np.ndarray:
+    """The stable order of row numbers below 2^32, sorted by 16 bits at a time, which numpy does in linear time."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    high = rows >> 16
+    return order[np.argsort(high[order].astype(np.uint16), kind="stable")] if high.any() else order
+
+
+def _log_shares(query: np.ndarray, items: np.ndarray, owners: np.ndarray, target: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Log probability of each item, in its context, among all items that have the same owner."""
+    out = np.zeros(len(items), np.float32)
+    members = np.argsort(owners, kind="stable")
+    edges = np.searchsorted(owners[members], np.arange(owners.max() + 2))
+    own = owners[items]
+    order = _order(own)
+    for asked in np.split(order, np.flatnonzero(np.diff(own[order])) + 1):
+        among = members[edges[own[asked[0]]]:edges[own[asked[0]] + 1]]
+        if len(among) > 1:
+            vectors, plus, step = target[among], bias[among][:, None], max(1, SCORES // len(among))
+            for at in range(0, len(asked), step):
+                some = asked[at:at + step]
+                scores = vectors @ query.take(some, 0).T
+                scores += plus
+                scores -= scores.max(0)
+                chosen = scores[np.searchsorted(among, items[some]), np.arange(len(some))]
+                out[some] = chosen - np.log(np.exp(scores, out=scores).sum(0))
+    return out
 
 
 def fresh_model(words: np.ndarray, word_counts: np.ndarray, class_counts: np.ndarray, class_kinds: np.ndarray,
@@ -221,8 +268,11 @@ def fresh_model(words: np.ndarray, word_counts: np.ndarray, class_counts: np.nda
     more_mass = np.log10(np.maximum(np.bincount(more_class, more_counts + 1.0, _CLASSES), 1))
     rng = np.random.default_rng(7)
     near, far, target = (rng.normal(0, s, (len(noise), SIZE)).astype(np.float32) for s in (0.02, 0.02, 0.2))
+    # One group for each class, until the vectors tell more.  The begin of a text, the last symbol, is never predicted.
+    classes = np.concatenate([np.full(len(counts) - 1, _CLASSES), [_CLASSES + 1], more_class])
+    kinds, group = np.unique(classes, return_inverse=True)
     return Model(words, np.log10(class_counts + class_kinds + 1.0), np.log(noise).astype(np.float32), near, far, target, noise,
-                 more, more_class, more_mass)
+                 more, more_class, more_mass, group, kinds, np.zeros((len(kinds), SIZE), np.float32), np.zeros(len(kinds), np.float32))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -326,6 +376,7 @@ def scored(documents: DataFrame, learn_from, key: str = "doc_id", text: str = "t
                   # So what tasks send grows with the corpus, as the vectors grow with its root, too.
                   max(8, int(total ** 0.5 / LEARNERS)))
     model.past = {}
+    model.group_words()
 
     head = counts.where(F.col("n") >= least).select("hash", "n").toArrow()
     hashes, n = head["hash"].to_numpy().view(np.uint64), head["n"].to_numpy()
@@ -336,12 +387,13 @@ def scored(documents: DataFrame, learn_from, key: str = "doc_id", text: str = "t
         model, known, times = shared.value
         known, times = np.append(known, np.uint64(0)), np.append(times, 0)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART):
                 own, classes, bounds = tokens(part.column("text"))
-                at = np.searchsorted(known[:-1], own)
-                found = known[at] == own
+                kinds, which = np.unique(own, return_inverse=True)  # looked up once each, and in order
+                at = np.searchsorted(known[:-1], kinds)
+                found = known[at] == kinds
                 found &= at < len(known) - 1
-                count = np.where(found, times[at], 0)
+                count, found = np.where(found, times[at], 0)[which], found[which]
                 symbols = model.symbols(own, classes)
                 places = model.rows(own, symbols)
                 log = model.log_scores(symbols, places, *model.contexts(places, bounds)).astype(float) / np.log(10)

@@ -100,6 +100,22 @@ def test_words_within_classes_have_contexts_of_their_own():
     assert np.exp(model.log_scores(others, others, one, begin[:1].repeat(len(one)))).sum() + odds[0].sum() + rest == pytest.approx(1, abs=1e-4)
 
 
+def test_a_large_class_is_searched_by_groups():
+    """Made-up words of one class: probabilities still sum to one, and no word is weighed against the whole class."""
+    n = 3000
+    class_n, kinds = np.zeros(256), np.zeros(256)
+    class_n[5], kinds[5] = 20 * n, n
+    model = language_model.fresh_model(np.array([1], np.uint64), np.array([2000]), class_n, kinds,
+                                       np.arange(10, 10 + n, dtype=np.uint64), np.full(n, 5), np.full(n, 20))
+    near, far, symbols, rows = np.full(n, 3), np.full(n, 4), np.full(n, 6), model.top + np.arange(n)
+    whole = model.log_scores(symbols, rows, near, far)
+    model.group_words()
+    assert np.bincount(model.group).max() <= language_model.GROUP and len(model.group_class) < 3 * n / language_model.GROUP
+    grouped = model.log_scores(symbols, rows, near, far)
+    assert np.exp(grouped).sum() == pytest.approx(np.exp(whole).sum(), rel=1e-4)
+    assert np.abs(grouped - whole).max() < 0.05
+
+
 def test_url_rules_decide_and_others_get_a_verdict(spark):
     made = [("https://a.example.org/en/1x?q", "example.org/en/1"), ("HTTP://EXAMPLE.ORG/es/", "example.org/es/"), ("x://b.org/y#z", "org/"),
             ("x://b.org", None), ("http://n.com/de/5", "com/de/"), ("http://n.com/fr/5", "com/fr/"), ("http://n.com/en/5", None),
