@@ -61,3 +61,8 @@ def test_skew_split_joins_give_the_same_rows(spark, build):
             else:
                 spark.conf.set(k, v)
     assert sorted(map(tuple, actual)) == sorted(map(tuple, expected))
+
+
+def test_streak_counters_sort_the_days_once(spark):
+    days = weather_features(skewed_raw(spark)).select("city", "date", "is_rainy_day")
+    assert streaks.streak_counters(days)._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
