@@ -17,7 +17,7 @@ from stratus.operators.trends import monthly_trend
 from stratus.session import new_work_dir
 from stratus.sources.schemas import RAW_SCHEMA
 from stratus.sources.tables import read_table
-from stratus.streaming.refresh import Refresh
+from stratus.streaming.refresh import MARTS, Refresh
 from tests.conftest import data_dir
 
 
@@ -78,3 +78,22 @@ def test_readings_are_never_rounded_silently(spark):
     for value in (micro_units("x"), exact_sum("x")):
         with pytest.raises(Exception, match="decimals"):
             bad.select(value).collect()
+
+
+def test_a_batch_computes_marts_of_its_own_cities_only(spark, monkeypatch):
+    seen = []
+
+    def recorded(features):
+        seen.append({row.city for row in features.select("city").distinct().collect()})
+        return monthly_trend(features)
+
+    monkeypatch.setitem(MARTS, "monthly_trend", recorded)
+    fetches = read_table(spark, data_dir("sf0.001"), "fetches")
+    first = read_table(spark, data_dir("sf0.001"), "observations")
+    stream = Refresh(spark, new_work_dir(spark, "cities"), first, ("monthly_trend",), "test_cities")
+    stream.apply(fetches.where("fetch_id % 2 = 0"), 0)
+    stream.apply(fetches.where("fetch_id % 2 = 1"), 1)
+    batch = {row.city for row in parsed(fetches).where("usable and fetch_id % 2 = 1").select("city").distinct().collect()}
+    assert seen[1] and seen[1] <= batch and seen[0] - batch  # the first build takes all cities
+    want = monthly_trend(weather_features(refreshed(first, parsed(fetches)))).collect()
+    assert Counter(stream.mart("monthly_trend").collect()) == Counter(want)
