@@ -98,8 +98,12 @@ def refresh_locations_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings the latest usable responses revise relative to the loaded raw table."""
-    responses = written(refresh.parsed(read_table(spark, data_dir, "fetches")), new_work_dir(spark, "revised") + "/responses")
-    return refresh.revised_readings(read_table(spark, data_dir, "observations"), refresh.latest_rows(responses))
+    folder = new_work_dir(spark, "revised")
+    responses = written(refresh.parsed(read_table(spark, data_dir, "fetches")), f"{folder}/responses")
+    # Only rows of these locations can be revised.  Written, their size is known, and the other rows aren't shuffled.
+    locations = written(refresh.replaced_locations(responses), f"{folder}/locations")
+    loaded = read_table(spark, data_dir, "observations").join(locations, refresh.LOCATION, "left_semi")
+    return refresh.revised_readings(loaded, refresh.latest_rows(responses))
 
 
 def station_coverage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -229,3 +229,8 @@ def test_strict_ingest_fails_naming_the_location(spark, tmp_path):
             assert loaded == before
             return
     pytest.skip("every failed attempt was followed by a usable retry")
+
+
+def test_only_rows_of_answered_locations_are_compared(spark):
+    plan = ingest.revised_readings(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 2  # one picks the latest responses, the other the loaded rows
