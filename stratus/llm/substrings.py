@@ -99,7 +99,8 @@ def sketch(texts: DataFrame, window: int, bits: int) -> np.ndarray:
         for k, own in twice.items():
             yield pa.record_batch([pa.array([k], pa.int32()), pa.array([np.packbits(own).tobytes()])], ["block", "bits"])
 
-    parts = texts.mapInArrow(count, "block int, cells binary").repartition("block")
+    # About one block a task: merging one takes 8 MB, and tasks with many would fill an executor.
+    parts = texts.mapInArrow(count, "block int, cells binary").repartition(2 << (bits - block), "block")
     out = np.zeros(2 << (bits - 3), np.uint8)
     size = 1 << (block - 3)
     for row in parts.mapInArrow(merge, "block int, bits binary").toLocalIterator():
