@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.operators import anomalies, streaks, trends
+from stratus.operators import anomalies, joins, streaks, trends
 from stratus.operators.features import weather_features
 from stratus.sources.schemas import RAW_COLUMNS, RAW_SCHEMA
 
@@ -66,3 +66,11 @@ def test_skew_split_joins_give_the_same_rows(spark, build):
 def test_streak_counters_sort_the_days_once(spark):
     days = weather_features(skewed_raw(spark)).select("city", "date", "is_rainy_day")
     assert streaks.streak_counters(days)._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
+def test_days_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    features = weather_features(skewed_raw(spark))
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", features.count() // 20)
+    exact = streaks.rain_streaks_exact(features)
+    assert exact.rdd.getNumPartitions() >= 20
+    assert streaks.rain_streaks(features).rdd.getNumPartitions() >= 20
