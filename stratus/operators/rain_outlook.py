@@ -20,6 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.operators.joins import tasks_for
+
 HORIZON_DAYS = 7
 PAST_ORIGINS = 12  # weekly origins before the latest day
 FACTORS = ["one", "usual", "seasonal", "today", "week"]
@@ -27,19 +29,21 @@ SEASON_WEIGHT = 10  # days that the city's usual share counts for in its share o
 PRIOR_DAYS = 20  # days' worth of trust in the usual share before any were seen
 
 
-def forecast_days(days: DataFrame) -> DataFrame:
+def forecast_days(days: DataFrame, tasks: int | None = None) -> DataFrame:
     """What was known before each day: one row per city, day and distance to the origin.
 
     ``days`` has one row per ``city`` and ``date`` with ``is_rainy_day``.  The
     days to forecast are added; ``weeks`` tells how many weekly origins before
     the latest one a day's outcome was known at, and is null for days to come.
+    Give ``tasks`` if the number of tasks for the days is known.
     """
+    tasks = tasks or tasks_for(days)
     latest = days.agg(F.max("date").alias("latest"))
     first = days.where("date is not null").groupBy("city").agg(F.min("date").alias("first")).crossJoin(F.broadcast(latest))
     start = F.date_sub("latest", HORIZON_DAYS * PAST_ORIGINS)
     coming = first.select("city", F.explode(F.sequence(F.greatest("first", start), F.date_add("latest", HORIZON_DAYS))).alias("date"))
     known = days.where("date is not null").select("city", "date", "is_rainy_day").unionByName(
-        coming.withColumn("is_rainy_day", F.lit(None).cast("int")))
+        coming.withColumn("is_rainy_day", F.lit(None).cast("int"))).repartition(tasks, "city")
     known = known.groupBy("city", "date").agg(F.max("is_rainy_day").alias("rain")).crossJoin(F.broadcast(latest))
     known = known.withColumn("day", F.unix_date("date")).withColumn("month", F.month("date"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import forecast, rain_outlook as outlook
+from stratus.operators.joins import tasks_for
 from stratus.operators.streaks import rain_streaks_exact
 from stratus.plans.marts import features_from
 from stratus.session import new_work_dir
@@ -29,5 +30,6 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's chance of rain for the next seven days, and the forecasts of the twelve weeks before."""
-    known = outlook.forecast_days(rain_streaks_exact(features_from(spark, data_dir)))
+    features = features_from(spark, data_dir)
+    known = outlook.forecast_days(rain_streaks_exact(features), tasks_for(features))
     return outlook.rain_outlook(written(known, f"{new_work_dir(spark, 'rain_outlook')}/known"))

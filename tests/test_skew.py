@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import anomalies, joins, streaks, trends
 from stratus.operators.features import weather_features
+from stratus.operators.rain_outlook import forecast_days
 from stratus.sources.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 SKEW_CONF = {
@@ -74,3 +75,4 @@ def test_days_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
     exact = streaks.rain_streaks_exact(features)
     assert exact.rdd.getNumPartitions() >= 20
     assert streaks.rain_streaks(features).rdd.getNumPartitions() >= 20
+    assert forecast_days(exact, 20).rdd.getNumPartitions() >= 20
