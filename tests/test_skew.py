@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.operators import anomalies, joins, streaks, trends
+from stratus.operators import anomalies, joins, snapshots, streaks, trends
 from stratus.operators.features import weather_features
 from stratus.operators.rain_outlook import forecast_days
+from stratus.plans.snapshots import daily_incoming
 from stratus.sources.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 SKEW_CONF = {
@@ -76,3 +79,11 @@ def test_days_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
     assert exact.rdd.getNumPartitions() >= 20
     assert streaks.rain_streaks(features).rdd.getNumPartitions() >= 20
     assert forecast_days(exact, 20).rdd.getNumPartitions() >= 20
+
+
+def test_rows_dealt_by_city_and_date_are_not_shuffled_to_count_copies(spark):
+    rows = daily_incoming(weather_features(skewed_raw(spark).repartition(3, "city", "date")).select("city", "date"))
+    counted = snapshots.with_copies(rows)
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    expected = Counter(r.snapshot_key for r in rows.collect())
+    assert {r.snapshot_key: r["_copies"] for r in counted.collect()} == expected
