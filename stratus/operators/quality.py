@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stratus.functions.columns import COMFORT_CATEGORIES, SEASONS, WIND_STRENGTHS
 from stratus.operators.anomalies import MONTHLY_COLUMNS
 from stratus.operators.comfort import WIND_COMFORT_COLUMNS
+from stratus.operators.joins import tasks_for
 from stratus.operators.streaks import STREAK_COLUMNS
 from stratus.operators.trends import TREND_COLUMNS
 from stratus.sources.schemas import RAW_COLUMNS, RAW_KEY
@@ -53,11 +54,13 @@ CHECK_SUITE = {
 }
 
 
-def run_checks(model: str, df: DataFrame, spec: dict) -> DataFrame:
+def run_checks(model: str, df: DataFrame, spec: dict, tasks: int | None = None) -> DataFrame:
     """Report rows (model, check, columns, failures, passed) for one model.
 
     NULLs and values are counted in one aggregate without keys, of which each
-    task sends one row.  Only the unique key's columns are shuffled.
+    task sends one row.  Only the unique key's columns are shuffled.  They are
+    dealt to tasks before they are counted, so that no task holds more keys in a
+    larger table.  Give ``tasks`` if their number is known.
     """
     entries = [("not_null", c, F.count_if(F.col(c).isNull())) for c in spec.get("not_null", [])]
     entries += [("accepted_values", c, F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(list(values))))
@@ -69,7 +72,8 @@ def run_checks(model: str, df: DataFrame, spec: dict) -> DataFrame:
             F.struct(F.lit(check).alias("check"), F.lit(c).alias("columns"), F.col(f"_{i}").alias("failures"))
             for i, (check, c, _) in enumerate(entries)]))))
     if keys := spec.get("unique"):
-        repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.count_if(F.col("_rows") > 1).alias("failures"))
+        dealt = df.select(*keys).repartition(tasks or tasks_for(df), *keys)
+        repeated = dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.count_if(F.col("_rows") > 1).alias("failures"))
         reports.append(repeated.select(F.lit("unique").alias("check"), F.lit(",".join(keys)).alias("columns"), "failures"))
     return reduce(DataFrame.unionByName, reports).select(
         F.lit(model).alias("model"), "check", "columns", "failures", (F.col("failures") == 0).alias("passed"))
@@ -78,7 +82,9 @@ def run_checks(model: str, df: DataFrame, spec: dict) -> DataFrame:
 def check_suite(models: dict[str, DataFrame], suite: dict | None = None) -> DataFrame:
     """Run every declared check over the given models; one row per check."""
     suite = CHECK_SUITE if suite is None else suite
-    reports = [run_checks(name, models[name], spec) for name, spec in suite.items()]
+    # No mart has more rows than the features that it is built from.
+    tasks = tasks_for(models["weather_features"]) if "weather_features" in models else None
+    reports = [run_checks(name, models[name], spec, tasks) for name, spec in suite.items()]
     return reduce(DataFrame.unionByName, reports)
 
 
