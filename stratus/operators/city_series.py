@@ -19,8 +19,10 @@ def name_key(city: str = "city") -> Column:
 
 
 def _station_mean(column: str) -> Column:
-    values = F.sort_array(F.collect_set(column))
-    return (F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / F.nullif(F.size(values), F.lit(0))).alias(column)
+    """The mean of a measure's distinct values in ``readings``, of which most stations have one a day."""
+    values = F.sort_array(F.array_distinct(F.array_compact(F.col("readings")[column])))
+    mean = F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / F.nullif(F.size(values), F.lit(0))
+    return F.when(F.size("readings") == 1, F.col("readings")[0][column]).otherwise(mean).alias(column)
 
 
 def city_daily_series(raw: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def city_daily_series(raw: DataFrame) -> DataFrame:
     names = rows.groupBy("name_key", "city").agg(F.count("*").alias("n")).groupBy("name_key").agg(
         F.min(F.struct(-F.col("n"), "city"))["city"].alias("city"))
     stations = rows.groupBy("name_key", "latitude", "longitude", "date").agg(
-        *map(_station_mean, RAW_DOUBLE_MEASURES), F.min("weather_code").alias("weather_code"))
+        F.collect_set(F.struct(*RAW_DOUBLE_MEASURES)).alias("readings"), F.min("weather_code").alias("weather_code")).select(
+        "name_key", "date", *map(_station_mean, RAW_DOUBLE_MEASURES), "weather_code")
     days = stations.groupBy("name_key", "date").agg(
         *[F.round(F.avg(c), 9).alias(c) for c in RAW_DOUBLE_MEASURES],
         F.min("weather_code").alias("weather_code"), F.count("*").alias("stations"))

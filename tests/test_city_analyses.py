@@ -15,6 +15,7 @@ from stratus.operators.reported import trend_as_reported
 from stratus.operators.reports import filtered_dashboard
 from stratus.operators.warming import warming_trend
 from tests.test_golden import raw_rows
+from tests.test_skew import skewed_raw
 
 D, T = dt.date, dt.datetime
 
@@ -149,3 +150,8 @@ def test_naming_every_city_and_season_filters_nothing(marts):
     everything = filtered_dashboard(*marts, None, None)
     named = filtered_dashboard(*marts, ["A", "B"], ["Winter", "Spring", "Summer", "Fall"])
     assert everything.exceptAll(named).count() == 0 and everything.count() == named.count()
+
+
+def test_daily_series_gathers_readings_once(spark):
+    series = city_daily_series(skewed_raw(spark))
+    assert series._jdf.queryExecution().executedPlan().toString().count(" collect_set(") <= 1
