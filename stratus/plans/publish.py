@@ -28,7 +28,7 @@ def publish(spark: SparkSession, data_dir: str, namespace: str = "analytics") ->
     """
     folder = new_work_dir(spark, "published")
     for table, (build, order) in PUBLISHED.items():
-        build(spark, data_dir).sortWithinPartitions(*marts.WRITE_ORDER[order]).write.parquet(f"{folder}/{table}")
+        marts.in_write_order(build(spark, data_dir), order).write.parquet(f"{folder}/{table}")
     for table in PUBLISHED:
         point_table(spark, f"{namespace}.{table}", f"{folder}/{table}")
     return [f"{namespace}.{table}" for table in PUBLISHED]
